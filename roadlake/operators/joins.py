@@ -1,0 +1,24 @@
+"""Join helpers with a checked broadcast.
+
+A side is broadcast only after a bounded count proves it small; otherwise
+the join shuffles both sides (and AQE may still switch strategy at run time
+from measured sizes, or split skewed partitions).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a registry side may have to be broadcast.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def bounded_rows(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when its size is proven below the bound, else ``df`` unchanged."""
+    return F.broadcast(df) if bounded_rows(df, max_rows) else df
