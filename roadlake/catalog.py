@@ -105,3 +105,42 @@ def union_schema(feeds: dict[str, Feed]) -> T.StructType:
                 raise ValueError(f"column {f.name} is declared as {seen.dataType} and {f.dataType}")
             fields.setdefault(f.name, f)
     return T.StructType(list(fields.values()))
+
+
+# The five city feeds as declared by the standard catalog: topic, short name
+# and record columns (name, catalog type) in declared order.  humidity is a
+# double, as it is sent.
+STANDARD_FEED_COLUMNS = {
+    "vehicle_data": ("vehicle", [
+        ("id", "string"), ("deviceID", "string"), ("timestamp", "timestamp"), ("location", "string"),
+        ("speed", "double"), ("direction", "string"), ("make", "string"), ("model", "string"),
+        ("year", "int"), ("fuelType", "string"),
+    ]),
+    "gps_data": ("gps", [
+        ("id", "string"), ("deviceID", "string"), ("timestamp", "timestamp"), ("speed", "double"),
+        ("direction", "string"), ("vehicleType", "string"),
+    ]),
+    "traffic_data": ("traffic", [
+        ("id", "string"), ("deviceID", "string"), ("cameraID", "string"), ("location", "string"),
+        ("timestamp", "timestamp"), ("snapshot", "string"),
+    ]),
+    "weather_data": ("weather", [
+        ("id", "string"), ("deviceID", "string"), ("timestamp", "timestamp"), ("location", "string"),
+        ("temperature", "double"), ("weatherCondition", "string"), ("precipitation", "double"),
+        ("windSpeed", "double"), ("humidity", "double"), ("airQualityIndex", "double"),
+    ]),
+    "emergency_data": ("emergency", [
+        ("id", "string"), ("deviceID", "string"), ("incidentID", "string"), ("type", "string"),
+        ("timestamp", "timestamp"), ("location", "string"), ("status", "string"), ("description", "string"),
+    ]),
+}
+
+
+def standard_feeds() -> dict[str, Feed]:
+    """The five city feeds without reading a catalog table."""
+    rows = [
+        {"topic": topic, "feed": name, "ordinal": i, "column_name": c, "data_type": t, "event_time": c == "timestamp"}
+        for topic, (name, cols) in STANDARD_FEED_COLUMNS.items()
+        for i, (c, t) in enumerate(cols, start=1)
+    ]
+    return feeds_from_rows(rows)

@@ -39,7 +39,7 @@ class ObjectStore:
 
     @property
     def root(self) -> str:
-        if "://" in self.bucket or self.bucket.startswith("/"):
+        if ":" in self.bucket or self.bucket.startswith("/"):
             return self.bucket.rstrip("/")
         return f"s3a://{self.bucket.strip('/')}"
 
@@ -50,7 +50,7 @@ class ObjectStore:
         return f"{self.root}/checkpoints/{name}"
 
     def hadoop_options(self) -> dict[str, str]:
-        opts = {"fs.s3a.impl": "org.apache.hadoop.fs.s3a.S3AFileSystem"}
+        opts = {}
         if self.access_key and self.secret_key:
             opts["fs.s3a.aws.credentials.provider"] = "org.apache.hadoop.fs.s3a.SimpleAWSCredentialsProvider"
             opts["fs.s3a.access.key"] = self.access_key
