@@ -61,14 +61,16 @@ def rebuild_tracks(steps: DataFrame, trips: DataFrame) -> DataFrame:
     Steps whose trip is not in ``trips`` are left out.
     """
     t = trips.select("trip_id", "device_id", "start_ts", "origin_lat_e6", "origin_lon_e6", "dest_lat_e6", "dest_lon_e6")
-    joined = steps.join(broadcast_if_bounded(t), "trip_id")
+    joined = steps.join(broadcast_if_bounded(t), "trip_id").withColumns(
+        {"_has_dlat": F.col("dlat_e6").isNotNull().cast("int"), "_has_dlon": F.col("dlon_e6").isNotNull().cast("int")}
+    )
     sums = running_sums(
         joined,
         "trip_id",
         ["seq", "step_id"],
-        {"_gap": "gap_s", "_dlat": "dlat_e6", "_dlon": "dlon_e6"},
+        {"_gap": "gap_s", "_dlat": "dlat_e6", "_dlon": "dlon_e6", "lat_moves": "_has_dlat", "lon_moves": "_has_dlon"},
         F.floor(F.col("seq") / F.lit(CHUNK)),
-    )
+    ).drop("_has_dlat", "_has_dlon")
     return (
         sums.withColumn("event_ts", F.timestamp_micros(F.unix_micros("start_ts") + F.col("_gap") * F.lit(1_000_000)))
         .withColumn("lat_e6", (F.col("origin_lat_e6") + F.col("_dlat")).cast("bigint"))
@@ -115,12 +117,20 @@ def step_length_km(kept: DataFrame) -> Column:
     """Length of the path leg ending at a kept step with a known position.
 
     The leg starts at the previous path point.  Positions are running sums,
-    so that point is the step's position minus its own displacement: the
-    previous step's position, or the origin while no earlier step had one.
+    so when the previous step had a full position it is this step's position
+    minus its own displacement; when it had none (every earlier displacement
+    on some axis was NULL) the leg starts at the trip origin.  The running
+    counts ``lat_moves``/``lon_moves`` tell the two apart without looking at
+    the previous row.
     """
-    prev_lat = (F.col("lat_e6") - F.coalesce(F.col("dlat_e6"), F.lit(0))) / F.lit(1_000_000.0)
-    prev_lon = (F.col("lon_e6") - F.coalesce(F.col("dlon_e6"), F.lit(0))) / F.lit(1_000_000.0)
-    return haversine(prev_lat, prev_lon, F.col("latitude"), F.col("longitude"), EARTH_RADIUS_KM)
+    prev_known = ((F.col("lat_moves") - F.col("dlat_e6").isNotNull().cast("long")) > 0) & (
+        (F.col("lon_moves") - F.col("dlon_e6").isNotNull().cast("long")) > 0
+    )
+    prev_lat = F.when(prev_known, F.col("lat_e6") - F.coalesce(F.col("dlat_e6"), F.lit(0))).otherwise(F.col("origin_lat_e6"))
+    prev_lon = F.when(prev_known, F.col("lon_e6") - F.coalesce(F.col("dlon_e6"), F.lit(0))).otherwise(F.col("origin_lon_e6"))
+    return haversine(
+        prev_lat / F.lit(1_000_000.0), prev_lon / F.lit(1_000_000.0), F.col("latitude"), F.col("longitude"), EARTH_RADIUS_KM
+    )
 
 
 def grid_cell(e6: str, cell_e6: int = 10_000) -> Column:
