@@ -20,8 +20,8 @@ grouped ``min`` and joined back.
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -138,19 +138,32 @@ def grid_cell(e6: str, cell_e6: int = 10_000) -> Column:
     return ((F.col(e6) - F.pmod(F.col(e6), F.lit(cell_e6))) / F.lit(cell_e6)).cast("bigint")
 
 
-def nearest_point(lat: Column, lon: Column, points: list[tuple[str, float, float]], radius: float):
-    """``struct(id, distance)`` of the nearest of ``points`` (id, lat, lon); ties to the smaller id.
+def nearest_point(lat: Column, lon: Column, points: list[tuple[str, float, float]], radius: float) -> Column:
+    """``struct(id, d)``: the nearest of ``points`` (id, lat, lon) by haversine; ties to the smaller id.
 
-    ``points`` is a bounded registry embedded in the plan as a literal array,
-    so each row scans it in the JVM without a join or a pair per candidate.
+    ``points`` is a registry whose size the caller has checked.  It travels
+    with the task, and each Arrow batch of rows is scored against all points
+    at once with numpy, so no row-by-point pairs are ever materialized as
+    rows.  Rows with a NULL coordinate get NULL.
     """
     pts = sorted(points)
-    arr = F.array(*[F.struct(F.lit(i).alias("id"), F.lit(float(a)).alias("lat"), F.lit(float(o)).alias("lon")) for i, a, o in pts])
-    init = F.struct(F.lit(None).cast("string").alias("id"), F.lit(math.inf).alias("d"))
-
-    def step(acc, p):
-        d = haversine(lat, lon, p["lat"], p["lon"], radius)
-        return F.when(d < acc["d"], F.struct(p["id"].alias("id"), d.alias("d"))).otherwise(acc)
-
-    best = F.aggregate(arr, init, step)
-    return F.when(lat.isNotNull() & lon.isNotNull() & F.lit(len(pts) > 0), best)
+    ids = np.array([p[0] for p in pts], dtype=object)
+    plat = np.radians(np.array([p[1] for p in pts], dtype="float64"))
+    plon = np.radians(np.array([p[2] for p in pts], dtype="float64"))
+
+    @F.pandas_udf("struct<id:string,d:double>")
+    def nearest(la: pd.Series, lo: pd.Series) -> pd.DataFrame:
+        out_id = np.full(len(la), None, dtype=object)
+        out_d = np.full(len(la), np.nan)
+        ok = la.notna().to_numpy() & lo.notna().to_numpy()
+        if ok.any() and len(pts):
+            p1 = np.radians(la.to_numpy(dtype="float64")[ok])[:, None]
+            l1 = np.radians(lo.to_numpy(dtype="float64")[ok])[:, None]
+            a = np.sin((plat - p1) / 2) ** 2 + np.cos(p1) * np.cos(plat) * np.sin((plon - l1) / 2) ** 2
+            d = 2.0 * radius * np.arcsin(np.sqrt(np.minimum(1.0, a)))
+            best = np.argmin(d, axis=1)
+            out_id[ok] = ids[best]
+            out_d[ok] = d[np.arange(len(best)), best]
+        return pd.DataFrame({"id": out_id, "d": out_d})
+
+    return F.when(lat.isNotNull() & lon.isNotNull(), nearest(lat, lon))

@@ -97,7 +97,8 @@ def nearest_camera(spark: SparkSession, base: str, max_cameras: int = BROADCAST_
     """For each kept step, the nearest active camera and its distance in metres.
 
     The active camera registry is checked to be at most ``max_cameras`` rows
-    and then embedded in the plan, so every step scans it without a join.
+    and shipped with the tasks, so every step is scored against it in
+    vectorized batches without a join.
     """
     active = tables.cameras(spark, base).where(F.col("active")).select("camera_id", "latitude", "longitude")
     if not bounded_rows(active, max_cameras):
