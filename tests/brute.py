@@ -135,18 +135,18 @@ def dedup(recs: pd.DataFrame) -> pd.DataFrame:
 
 
 def title(t):
-    if t is None:
+    if not isinstance(t, str):
         return None
     t = t.strip(" ")
     return t[:1].upper() + t[1:].lower()
 
 
 def is_incident(t):
-    return t is not None and t.strip(" ").lower() != "none"
+    return isinstance(t, str) and t.strip(" ").lower() != "none"
 
 
 def location_pair(loc):
-    if loc is None:
+    if not isinstance(loc, str):
         return None
     try:
         v = json.loads(loc)
