@@ -26,12 +26,14 @@ def decode_feed(messages: DataFrame, feed: Feed, keep=(), options: dict | None =
     return rows.select(*keep, data).select(*keep, *[F.col("data")[c].alias(c) for c in feed.columns])
 
 
-def decode_records(messages: DataFrame, feeds: dict[str, Feed], columns=None) -> DataFrame:
-    """Every message of a catalog topic as a record, in one pass.
+def decode_records(messages: DataFrame, feeds: dict[str, Feed], columns=None, topics=None) -> DataFrame:
+    """Every message of a catalog topic (or of ``topics`` only) as a record, in one pass.
 
     Columns: ``topic, partition, offset, broker_ts`` and each declared column
     (or only ``columns``), NULL for topics that do not declare it.
     """
+    if topics is not None:
+        feeds = {t: f for t, f in feeds.items() if t in set(topics)}
     schema = union_schema(feeds)
     if columns is not None:
         wanted = set(columns)

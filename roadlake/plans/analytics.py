@@ -18,6 +18,7 @@ from roadlake.operators import rollups, sketches, state
 from roadlake.operators.asof import asof_join
 from roadlake.operators.joins import broadcast_if_bounded
 from roadlake.operators.quality import lag_summary
+from roadlake.operators.records import decode_feed
 from roadlake.operators.scans import gap_sessions, late_against_watermark, nearest_rank
 from roadlake.plans.feeds import all_records, clean_records
 from roadlake.session import use_utc, work_dir
@@ -26,7 +27,7 @@ from roadlake.streaming.tables import KeyedTable, VersionedDataset
 
 
 def _clean_topic(spark, base, topic, columns):
-    return clean_records(spark, base, ["id", *columns]).where(F.col("topic") == topic)
+    return clean_records(spark, base, ["id", *columns], topics=[topic])
 
 
 def feeds_joined_by_observation(spark: SparkSession, base: str) -> DataFrame:
@@ -87,8 +88,6 @@ def camera_enrichment(spark: SparkSession, base: str) -> DataFrame:
     """Every traffic record with its camera's registry details (NULL for unknown cameras)."""
     use_utc(spark)
     feeds = read_feeds(spark, base)
-    from roadlake.operators.records import decode_feed
-
     traffic = decode_feed(tables.messages(spark, base), feeds[obs.TRAFFIC], keep=("partition", "offset")).select(
         "partition", "offset", "id", "cameraID"
     )
@@ -137,7 +136,7 @@ def vehicle_registry_check(spark: SparkSession, base: str) -> DataFrame:
 
 def weather_asof_vehicle(spark: SparkSession, base: str) -> DataFrame:
     """Each vehicle record with the same device's latest weather reading up to ten minutes earlier."""
-    recs = clean_records(spark, base, ["deviceID", "timestamp", "temperature", "weatherCondition"])
+    recs = clean_records(spark, base, ["deviceID", "timestamp", "temperature", "weatherCondition"], topics=[obs.VEHICLE, obs.WEATHER])
     keyed = recs.where(F.col("deviceID").isNotNull() & F.col("timestamp").isNotNull())
     vehicle = keyed.where(F.col("topic") == obs.VEHICLE).select("deviceID", "timestamp", F.col("id").alias("vehicle_id"))
     weather = keyed.where(F.col("topic") == obs.WEATHER).select(

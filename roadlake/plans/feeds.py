@@ -141,16 +141,16 @@ def message_dedup(spark: SparkSession, base: str) -> DataFrame:
     return dedup_messages(tables.messages(spark, base))
 
 
-def all_records(spark: SparkSession, base: str, columns=None) -> DataFrame:
-    """Every message of every catalog topic decoded under its topic's schema."""
+def all_records(spark: SparkSession, base: str, columns=None, topics=None) -> DataFrame:
+    """Every message of every catalog topic (or of ``topics``) decoded under its topic's schema."""
     use_utc(spark)
-    return decode_records(tables.messages(spark, base), read_feeds(spark, base), columns)
+    return decode_records(tables.messages(spark, base), read_feeds(spark, base), columns, topics)
 
 
-def clean_records(spark: SparkSession, base: str, columns=None) -> DataFrame:
+def clean_records(spark: SparkSession, base: str, columns=None, topics=None) -> DataFrame:
     """One record per (topic, id), the earliest delivered: the clean input for analysis."""
     cols = None if columns is None else sorted(set(columns) | {"id"})
-    return dedup_records(all_records(spark, base, cols))
+    return dedup_records(all_records(spark, base, cols, topics))
 
 
 def record_dedup(spark: SparkSession, base: str) -> DataFrame:

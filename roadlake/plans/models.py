@@ -21,7 +21,7 @@ CONDITIONS = ["Sunny", "Cloudy", "Rainy", "Storm"]
 
 def kmeans_incident_hotspots(spark: SparkSession, base: str, k: int = 8) -> DataFrame:
     """Eight hotspots of real incidents: each centre and its number of incidents."""
-    em = clean_records(spark, base, ["type", "location"]).where(F.col("topic") == EMERGENCY)
+    em = clean_records(spark, base, ["type", "location"], topics=[EMERGENCY])
     pair = location_pair("location")
     points = em.where(is_incident("type")).select(pair["latitude"].alias("latitude"), pair["longitude"].alias("longitude"))
     points = points.where(F.col("latitude").isNotNull())
@@ -37,7 +37,7 @@ def weather_condition_classifier(spark: SparkSession, base: str, split_at: str =
     accuracy is logged and stored beside the model.
     """
     cols = ["timestamp", "weatherCondition", *ml.WEATHER_FEATURES]
-    w = clean_records(spark, base, cols).where(F.col("topic") == WEATHER)
+    w = clean_records(spark, base, cols, topics=[WEATHER])
     w = w.where(
         F.col("timestamp").isNotNull()
         & F.col("weatherCondition").isin(CONDITIONS)
