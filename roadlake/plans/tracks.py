@@ -13,7 +13,8 @@ from roadlake.catalog import standard_feeds
 from roadlake.operators import tracks as tr
 from roadlake.operators.joins import BROADCAST_MAX_ROWS, bounded_rows
 from roadlake.operators.produce import encode_records, split_observations
-from roadlake.session import use_utc, work_dir
+from roadlake.operators.spatial import nearest_on_grid
+from roadlake.session import shared_root, use_utc, work_dir
 from roadlake.sources import tables
 from roadlake.sources.topics import TopicLog, publish, read_topics_batch
 
@@ -96,15 +97,20 @@ def trip_distance(spark: SparkSession, base: str) -> DataFrame:
 def nearest_camera(spark: SparkSession, base: str, max_cameras: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """For each kept step, the nearest active camera and its distance in metres.
 
-    The active camera registry is checked to be at most ``max_cameras`` rows
-    and shipped with the tasks, so every step is scored against it in
-    vectorized batches without a join.
+    A registry proven to hold at most ``max_cameras`` active cameras is
+    shipped with the tasks, and every step is scored against it in vectorized
+    batches without a join.  A larger registry is searched exactly on a
+    spatial grid instead.
     """
     active = tables.cameras(spark, base).where(F.col("active")).select("camera_id", "latitude", "longitude")
+    steps = kept_steps(spark, base)
     if not bounded_rows(active, max_cameras):
-        raise ValueError(f"more than {max_cameras} active cameras; raise max_cameras for this registry")
+        shared_root(spark)
+        found = nearest_on_grid(steps.select("step_id", "latitude", "longitude"), "step_id", active, "camera_id", tr.EARTH_RADIUS_M)
+        return steps.select("step_id").join(found, "step_id", "left").select(
+            "step_id", "camera_id", F.col("distance").alias("distance_m")
+        )
     points = [(r["camera_id"], r["latitude"], r["longitude"]) for r in active.collect()]
-    steps = kept_steps(spark, base)
     best = tr.nearest_point(F.col("latitude"), F.col("longitude"), points, tr.EARTH_RADIUS_M)
     return steps.select("step_id", best.alias("b")).select(
         "step_id", F.col("b.id").alias("camera_id"), F.col("b.d").alias("distance_m")

@@ -77,8 +77,9 @@ def test_trip_distance(spark, base, ref):
     assert_keyed_equal(got, exp, "trip_id", tol=1e-7)
 
 
-def test_nearest_camera(spark, base, ref):
-    got = spark_rows(tracks.nearest_camera(spark, base))
+@pytest.mark.parametrize("max_cameras", [200_000, 0])
+def test_nearest_camera(spark, base, ref, max_cameras):
+    got = spark_rows(tracks.nearest_camera(spark, base, max_cameras=max_cameras))
     cams = brute.read(base, "cameras")
     cams = cams[cams.active].sort_values("camera_id")
     exp = []
