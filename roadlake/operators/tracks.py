@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlake.operators.joins import broadcast_if_bounded
+from roadlake.session import materialize
 
 # Sequence numbers per chunk of the two-level running sums.
 CHUNK = 65536
@@ -89,7 +90,12 @@ def arrived(tracks: DataFrame) -> Column:
 
 
 def mark_arrival(tracks: DataFrame) -> DataFrame:
-    """Add ``kept`` (before the trip's first arrived step) and ``trip_arrived``."""
+    """Add ``kept`` (before the trip's first arrived step) and ``trip_arrived``.
+
+    The rebuilt tracks are read twice (first arrival per trip, then the cut),
+    so they are written once to the shared checkpoint folder first.
+    """
+    tracks = materialize(tracks)
     first = (
         tracks.where(arrived(tracks))
         .groupBy("trip_id")

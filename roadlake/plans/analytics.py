@@ -21,7 +21,7 @@ from roadlake.operators.quality import lag_summary
 from roadlake.operators.records import decode_feed
 from roadlake.operators.scans import gap_sessions, late_against_watermark, nearest_rank
 from roadlake.plans.feeds import all_records, clean_records
-from roadlake.session import use_utc, work_dir
+from roadlake.session import materialize, use_utc, work_dir
 from roadlake.sources import tables
 from roadlake.streaming.tables import KeyedTable, VersionedDataset
 
@@ -137,7 +137,7 @@ def vehicle_registry_check(spark: SparkSession, base: str) -> DataFrame:
 def weather_asof_vehicle(spark: SparkSession, base: str) -> DataFrame:
     """Each vehicle record with the same device's latest weather reading up to ten minutes earlier."""
     recs = clean_records(spark, base, ["deviceID", "timestamp", "temperature", "weatherCondition"], topics=[obs.VEHICLE, obs.WEATHER])
-    keyed = recs.where(F.col("deviceID").isNotNull() & F.col("timestamp").isNotNull())
+    keyed = materialize(recs.where(F.col("deviceID").isNotNull() & F.col("timestamp").isNotNull()))
     vehicle = keyed.where(F.col("topic") == obs.VEHICLE).select("deviceID", "timestamp", F.col("id").alias("vehicle_id"))
     weather = keyed.where(F.col("topic") == obs.WEATHER).select(
         "deviceID", "timestamp", F.col("id").alias("weather_id"), "temperature", "weatherCondition"
@@ -189,7 +189,7 @@ def device_clock_skew(spark: SparkSession, base: str) -> DataFrame:
 def incident_response_times(spark: SparkSession, base: str) -> DataFrame:
     """Seconds from an incident's first Active report to its first Resolved report after that."""
     em = _clean_topic(spark, base, obs.EMERGENCY, ["deviceID", "incidentID", "type", "timestamp", "status"])
-    em = em.where(F.col("incidentID").isNotNull() & F.col("timestamp").isNotNull() & is_incident("type"))
+    em = materialize(em.where(F.col("incidentID").isNotNull() & F.col("timestamp").isNotNull() & is_incident("type")))
     first_active = (
         em.where(F.col("status") == "Active")
         .groupBy("incidentID")
@@ -212,7 +212,7 @@ def incident_response_times(spark: SparkSession, base: str) -> DataFrame:
 
 def message_lag_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per topic: delay from event time to broker time, with exact nearest-rank p50 and p99."""
-    recs = all_records(spark, base, ["timestamp"])
+    recs = materialize(all_records(spark, base, ["timestamp"]).select("topic", "timestamp", "broker_ts"))
     summary = lag_summary(recs)
     lag_us = recs.select("topic", (F.unix_micros("broker_ts") - F.unix_micros("timestamp")).alias("lag_us"))
     ranks = nearest_rank(lag_us, ["topic"], "lag_us", [50, 99])

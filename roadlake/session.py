@@ -14,7 +14,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -53,3 +53,14 @@ def shared_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/roadlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used where a plan reads the same input more than once: the input is
+    computed once, and a lost executor costs a re-read of the written copy,
+    not a replay of the whole lineage.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
