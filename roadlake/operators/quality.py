@@ -36,11 +36,13 @@ def declared_columns_map(feeds: dict[str, Feed]):
 
 def schema_drift(messages: DataFrame, feeds: dict[str, Feed]) -> DataFrame:
     """Per topic and key: objects carrying an undeclared key, or lacking a declared one."""
+    # json_object_keys is NULL unless the text is one JSON object, so the key
+    # listing doubles as the object test: one parse per payload
     text = payload_text("value")
-    objs = messages.where(F.col("topic").isin(sorted(feeds))).select("topic", text.alias("t"))
-    objs = objs.where(payload_problem("t").isNull())
+    objs = messages.where(F.col("topic").isin(sorted(feeds))).select("topic", F.json_object_keys(text).alias("k"))
+    objs = objs.where(F.col("k").isNotNull())
     declared = declared_columns_map(feeds)[F.col("topic")]
-    keys = F.array_distinct(F.json_object_keys("t"))
+    keys = F.array_distinct(F.col("k"))
     drift = objs.select(
         "topic",
         F.explode(
@@ -63,10 +65,18 @@ def type_mismatches(messages: DataFrame, feeds: dict[str, Feed], catalog: DataFr
     non-NULL and mismatched when its typed value is nevertheless NULL.
     """
     schema = union_schema(feeds)
-    as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+    # Every JSON value reads into a string field, so the text decode flags a
+    # corrupt record only when the payload is not one JSON object.
+    as_text = T.StructType(
+        [T.StructField(f.name, T.StringType(), True) for f in schema.fields] + [T.StructField("_corrupt", T.StringType(), True)]
+    )
     text = payload_text("value")
-    objs = messages.where(F.col("topic").isin(sorted(feeds))).select("topic", text.alias("t")).where(payload_problem("t").isNull())
-    objs = objs.select("topic", decode_json("t", schema).alias("typed"), decode_json("t", as_text).alias("raw"))
+    objs = messages.where(F.col("topic").isin(sorted(feeds))).select(
+        "topic",
+        decode_json(text, schema).alias("typed"),
+        decode_json(text, as_text, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}).alias("raw"),
+    )
+    objs = objs.where(F.col("raw").isNotNull() & F.col("raw._corrupt").isNull())
     sums = []
     for f in schema.fields:
         present = F.col("raw")[f.name].isNotNull()
