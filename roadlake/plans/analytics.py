@@ -259,3 +259,30 @@ def device_sessions(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.avg("speed").alias("avg_speed"),
     ).drop("session")
+
+
+# Largest plausible speed of a road vehicle in km/h; readings above are outliers.
+MAX_PLAUSIBLE_SPEED_KMH = 200.0
+
+
+def speed_outlier_report(spark: SparkSession, base: str, max_speed: float = MAX_PLAUSIBLE_SPEED_KMH) -> DataFrame:
+    """Per device and speed feed (vehicle, GPS): readings, implausible ones and the largest speed.
+
+    A reading is implausible when it is negative or above ``max_speed``;
+    nothing is removed from the lake, this only reports where it happens.
+    """
+    recs = clean_records(spark, base, ["deviceID", "speed"], topics=[obs.VEHICLE, obs.GPS])
+    recs = recs.where(F.col("deviceID").isNotNull() & F.col("speed").isNotNull())
+    bad = (F.col("speed") < 0) | (F.col("speed") > F.lit(max_speed))
+    return recs.groupBy("deviceID", "topic").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(bad, True)).alias("outliers"),
+        F.max("speed").alias("max_speed"),
+    )
+
+
+def silent_devices(spark: SparkSession, base: str) -> DataFrame:
+    """Registered devices with no record in any feed: who is not reporting."""
+    seen = clean_records(spark, base, ["deviceID"]).where(F.col("deviceID").isNotNull()).groupBy("deviceID").agg()
+    reg = tables.devices(spark, base).select("device_id", "vehicle_type", "registered_at")
+    return reg.join(seen, reg["device_id"] == seen["deviceID"], "left_anti")

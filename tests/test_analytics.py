@@ -341,3 +341,20 @@ def test_device_sessions(spark, base, clean):
         s = e.pop("speeds")
         e["avg_speed"] = sum(s) / len(s) if s else None
     assert_keyed_equal(got, exp, ["deviceID", "session_start"])
+
+
+def test_speed_outlier_report(spark, base, clean):
+    got = spark_rows(analytics.speed_outlier_report(spark, base))
+    r = clean[clean.topic.isin(["vehicle_data", "gps_data"]) & clean["deviceID"].notna() & clean["speed"].notna()]
+    exp = []
+    for (dev, topic), g in r.groupby(["deviceID", "topic"]):
+        s = list(g["speed"])
+        exp.append({"deviceID": dev, "topic": topic, "readings": len(s), "outliers": sum(x < 0 or x > 200 for x in s), "max_speed": max(s)})
+    assert_keyed_equal(got, exp, ["deviceID", "topic"])
+
+
+def test_silent_devices(spark, base, clean):
+    got = {r["device_id"] for r in spark_rows(analytics.silent_devices(spark, base))}
+    seen = set(clean["deviceID"].dropna())
+    reg = brute.read(base, "devices")
+    assert got == {d for d in reg["device_id"] if d not in seen}
