@@ -283,6 +283,6 @@ def speed_outlier_report(spark: SparkSession, base: str, max_speed: float = MAX_
 
 def silent_devices(spark: SparkSession, base: str) -> DataFrame:
     """Registered devices with no record in any feed: who is not reporting."""
-    seen = clean_records(spark, base, ["deviceID"]).where(F.col("deviceID").isNotNull()).groupBy("deviceID").agg()
+    seen = clean_records(spark, base, ["deviceID"]).where(F.col("deviceID").isNotNull()).select("deviceID").distinct()
     reg = tables.devices(spark, base).select("device_id", "vehicle_type", "registered_at")
     return reg.join(seen, reg["device_id"] == seen["deviceID"], "left_anti")
