@@ -67,20 +67,24 @@ def incident_status_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 
 def vehicle_speed_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Vehicle speed per device and event-time hour: readings, mean, minimum and maximum."""
     return rollups.vehicle_speed_hourly(_clean_topic(spark, base, obs.VEHICLE, ["deviceID", "timestamp", "speed"]))
 
 
 def weather_hourly_by_condition(spark: SparkSession, base: str) -> DataFrame:
+    """Weather readings per event-time hour and reported condition (NULL its own group)."""
     cols = ["timestamp", "weatherCondition", "temperature", "precipitation", "windSpeed", "humidity", "airQualityIndex"]
     return rollups.weather_hourly_by_condition(_clean_topic(spark, base, obs.WEATHER, cols))
 
 
 def incidents_daily_by_type(spark: SparkSession, base: str) -> DataFrame:
+    """Incident reports and distinct incidents per UTC day, normalised type and status."""
     cols = ["timestamp", "type", "status", "incidentID"]
     return rollups.incidents_daily_by_type(_clean_topic(spark, base, obs.EMERGENCY, cols))
 
 
 def device_daily_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Each device's records per UTC day and feed, with first and last report times."""
     return rollups.device_daily_rollup(clean_records(spark, base, ["deviceID", "timestamp"]))
 
 
