@@ -1,9 +1,11 @@
 """Datasets that are replaced as a whole, with an atomic swap for readers.
 
 A ``VersionedDataset`` keeps each version in its own folder
-(``<root>/v=<n>``) and a small pointer file naming the current one.  A writer
-fills a new folder completely and then swaps the pointer, so a reader sees
-either the old or the new version, never a mix.  The pointer also records
+(``<root>/v=<n>-<attempt>``) and a small pointer file naming the current one.
+A writer fills a new folder completely and then swaps the pointer, so a
+reader sees either the old or the new version, never a mix; a writer that
+dies half way leaves only an unreferenced folder, and the next attempt
+writes to a folder of its own.  The pointer also records
 which micro-batches have been merged, which makes replayed batches harmless.
 
 ``KeyedTable`` builds merge-by-key (upsert) tables on top of it.
@@ -12,6 +14,7 @@ which micro-batches have been merged, which makes replayed batches harmless.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +41,8 @@ class VersionedDataset:
         return batch_key in self._state().get("batches", [])
 
     def current_path(self) -> str | None:
-        v = self.version
-        return f"{self.root}/v={v}" if v else None
+        state = self._state()
+        return state.get("path") if state["version"] else None
 
     def read(self, schema=None) -> DataFrame | None:
         path = self.current_path()
@@ -54,7 +57,7 @@ class VersionedDataset:
         """Write ``df`` as the next version, then publish it atomically."""
         state = self._state()
         nxt = int(state["version"]) + 1
-        path = f"{self.root}/v={nxt}"
+        path = f"{self.root}/v={nxt}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -62,7 +65,8 @@ class VersionedDataset:
         batches = list(state.get("batches", []))
         if batch_key is not None:
             batches.append(batch_key)
-        fs.write_text_atomic(self.spark, f"{self.root}/{POINTER}", json.dumps({"version": nxt, "batches": batches}))
+        pointer = {"version": nxt, "path": path, "batches": batches}
+        fs.write_text_atomic(self.spark, f"{self.root}/{POINTER}", json.dumps(pointer))
         return path
 
 

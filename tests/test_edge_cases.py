@@ -114,3 +114,23 @@ def test_encoded_values_decode_back_exactly(spark):
     assert '"timestamp":"2024-01-01T10:00:00.123456"' in text and '"direction":null' in text
     assert JSON_OPTIONS["ignoreNullFields"] == "false"
     assert isinstance(Feed("t", "t", gps.schema).columns, tuple)
+
+
+def test_failed_commit_keeps_previous_version(spark):
+    from roadlake.streaming.tables import KeyedTable, VersionedDataset
+
+    ds = VersionedDataset(spark, work_dir(spark, "versions"))
+    ds.commit(spark.createDataFrame([(1,), (2,)], "x int"))
+    # ANSI division by zero makes the write fail half way
+    bad = spark.range(100).select((F.col("id") / F.when(F.col("id") == 57, 0).otherwise(1)).cast("int").alias("x"))
+    with pytest.raises(Exception):
+        ds.commit(bad)
+    assert sorted(r["x"] for r in ds.read().collect()) == [1, 2]
+    ds.commit(spark.createDataFrame([(3,)], "x int"))
+    assert [r["x"] for r in ds.read().collect()] == [3]
+
+    table = KeyedTable(spark, work_dir(spark, "keyed"), lambda df: df.groupBy("k").agg(F.sum("n").alias("n")))
+    batch = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
+    assert table.merge(batch, "b0") and not table.merge(batch, "b0")
+    table.merge(batch, "b1")
+    assert sorted(map(tuple, table.read().collect())) == [("a", 2), ("b", 4)]
