@@ -55,11 +55,12 @@ def running_sums(df: DataFrame, key: str, order: list[str], values: dict[str, st
     return rows.drop("_chunk", *[f"_p_{o}" for o in values])
 
 
-def rebuild_tracks(steps: DataFrame, trips: DataFrame) -> DataFrame:
+def rebuild_tracks(steps: DataFrame, trips: DataFrame, chunk: int = CHUNK) -> DataFrame:
     """Steps of known trips with ``event_ts``, ``lat_e6``, ``lon_e6``, ``latitude``, ``longitude``.
 
     Also carries the trip's device_id, start_ts, origin and destination.
-    Steps whose trip is not in ``trips`` are left out.
+    Steps whose trip is not in ``trips`` are left out.  ``chunk`` is the
+    number of sequence numbers summed per window task.
     """
     t = trips.select("trip_id", "device_id", "start_ts", "origin_lat_e6", "origin_lon_e6", "dest_lat_e6", "dest_lon_e6")
     joined = steps.join(broadcast_if_bounded(t), "trip_id").withColumns(
@@ -70,7 +71,7 @@ def rebuild_tracks(steps: DataFrame, trips: DataFrame) -> DataFrame:
         "trip_id",
         ["seq", "step_id"],
         {"_gap": "gap_s", "_dlat": "dlat_e6", "_dlon": "dlon_e6", "lat_moves": "_has_dlat", "lon_moves": "_has_dlon"},
-        F.floor(F.col("seq") / F.lit(CHUNK)),
+        F.floor(F.col("seq") / F.lit(chunk)),
     ).drop("_has_dlat", "_has_dlon")
     return (
         sums.withColumn("event_ts", F.timestamp_micros(F.unix_micros("start_ts") + F.col("_gap") * F.lit(1_000_000)))

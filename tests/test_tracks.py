@@ -173,3 +173,18 @@ def test_edge_cases_from_small_rows(spark):
 def test_plan_rebuilds_tracks_without_python(spark, sf):
     plan = tracks.track_until_arrival(spark, sf)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_running_sums_across_chunk_boundaries(spark, base, ref):
+    rebuilt = tr.mark_arrival(tr.rebuild_tracks(brute_steps(spark, base), brute_trips(spark, base), chunk=7))
+    got = spark_rows(rebuilt.select("step_id", "trip_id", "seq", "event_ts", "lat_e6", "lon_e6", "kept"))
+    exp = frame_rows(ref, ["step_id", "trip_id", "seq", "event_ts", "lat_e6", "lon_e6", "kept"])
+    assert_keyed_equal(got, exp, "step_id")
+
+
+def brute_steps(spark, base):
+    return spark.read.parquet(f"{base}/trip_steps.parquet")
+
+
+def brute_trips(spark, base):
+    return spark.read.parquet(f"{base}/trips.parquet")
