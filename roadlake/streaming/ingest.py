@@ -75,17 +75,20 @@ def ingest(
     lake: Lake,
     *,
     trigger: dict | None = None,
+    partition_by=(),
     wait: bool = True,
     timeout_s: float | None = None,
 ) -> list[StreamingQuery]:
     """Start one landing query per feed; with ``wait``, supervise them until they stop.
 
-    If any feed's query fails, the others are stopped and the error is raised.
+    ``partition_by`` names columns to partition every dataset by (none by
+    default).  If any feed's query fails, the others are stopped and the
+    error is raised.
     """
     queries = []
     try:
         for topic in sorted(feeds):
-            queries.append(start_feed(spark, log, feeds[topic], lake, trigger=trigger))
+            queries.append(start_feed(spark, log, feeds[topic], lake, trigger=trigger, partition_by=partition_by))
     except Exception:
         for q in queries:
             q.stop()
