@@ -1,0 +1 @@
+"""Column expressions for message payloads."""

@@ -1,0 +1 @@
+"""DataFrame operators: decoding, deduplication, joins, rollups, scans, tracks, models."""

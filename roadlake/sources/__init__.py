@@ -1,0 +1 @@
+"""Message topics, Parquet streams, registry tables and object-store settings."""

@@ -1,0 +1 @@
+"""Streaming sinks, supervision, versioned tables and exactly-once database loading."""
