@@ -1,4 +1,4 @@
-"""Brute-force reference implementations, in plain Python and pandas.
+"""Brute-force versions of the jobs, in plain Python and pandas.
 
 They follow the documented rules one record at a time, with no Spark, so
 the Spark jobs can be checked against an independent computation.

@@ -22,7 +22,7 @@ def recs(base):
     return brute.records(base)
 
 
-def test_json_flatten_matches_reference_decoder(spark, base, recs):
+def test_json_flatten_matches_python_decoder(spark, base, recs):
     got = spark_rows(feeds.json_flatten(spark, base))
     exp = frame_rows(recs[recs.topic == "weather_data"], ["partition", "offset", *WEATHER_COLS])
     assert_keyed_equal(got, exp, ["partition", "offset"])
