@@ -12,6 +12,7 @@ are stopped and the failure is raised.
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadlake.sources import fs
 
+log = logging.getLogger(__name__)
+
 
 class CheckpointMismatch(RuntimeError):
     """A fresh checkpoint was given for a dataset that already holds committed rows."""
@@ -92,6 +95,13 @@ def await_all(queries: list[StreamingQuery], timeout_s: float | None = None, pol
                 raise RuntimeError(f"streaming query {q.name or q.id} failed") from err
             if not q.isActive:
                 pending.remove(q)
+                progress = q.lastProgress or {}
+                log.info(
+                    "query %s finished: last batch %s, %s input rows",
+                    q.name or q.id,
+                    progress.get("batchId"),
+                    progress.get("numInputRows"),
+                )
         if pending:
             if deadline is not None and time.monotonic() > deadline:
                 for q in pending:
