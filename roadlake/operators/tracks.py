@@ -31,6 +31,10 @@ from roadlake.session import materialize
 # Sequence numbers per chunk of the two-level running sums.
 CHUNK = 65536
 
+# Rows and points scored at once by the nearest-point scorer.
+ROW_BLOCK = 1024
+POINT_BLOCK = 2048
+
 EARTH_RADIUS_KM = 6371.0088
 EARTH_RADIUS_M = 6371008.8
 
@@ -162,15 +166,27 @@ def nearest_point(lat: Column, lon: Column, points: list[tuple[str, float, float
     def nearest(la: pd.Series, lo: pd.Series) -> pd.DataFrame:
         out_id = np.full(len(la), None, dtype=object)
         out_d = np.full(len(la), np.nan)
-        ok = la.notna().to_numpy() & lo.notna().to_numpy()
-        if ok.any() and len(pts):
-            p1 = np.radians(la.to_numpy(dtype="float64")[ok])[:, None]
-            l1 = np.radians(lo.to_numpy(dtype="float64")[ok])[:, None]
-            a = np.sin((plat - p1) / 2) ** 2 + np.cos(p1) * np.cos(plat) * np.sin((plon - l1) / 2) ** 2
-            d = 2.0 * radius * np.arcsin(np.sqrt(np.minimum(1.0, a)))
-            best = np.argmin(d, axis=1)
-            out_id[ok] = ids[best]
-            out_d[ok] = d[np.arange(len(best)), best]
+        ok = np.flatnonzero(la.notna().to_numpy() & lo.notna().to_numpy())
+        if len(ok) and len(pts):
+            p1_all = np.radians(la.to_numpy(dtype="float64")[ok])
+            l1_all = np.radians(lo.to_numpy(dtype="float64")[ok])
+            # score in blocks of rows x points so memory stays a few MB per task
+            for r in range(0, len(ok), ROW_BLOCK):
+                p1 = p1_all[r : r + ROW_BLOCK, None]
+                l1 = l1_all[r : r + ROW_BLOCK, None]
+                best_d = np.full(len(p1), np.inf)
+                best_i = np.zeros(len(p1), dtype=np.int64)
+                for c in range(0, len(pts), POINT_BLOCK):
+                    pl, po = plat[c : c + POINT_BLOCK], plon[c : c + POINT_BLOCK]
+                    a = np.sin((pl - p1) / 2) ** 2 + np.cos(p1) * np.cos(pl) * np.sin((po - l1) / 2) ** 2
+                    d = 2.0 * radius * np.arcsin(np.sqrt(np.minimum(1.0, a)))
+                    j = np.argmin(d, axis=1)
+                    dj = d[np.arange(len(j)), j]
+                    better = dj < best_d
+                    best_d[better] = dj[better]
+                    best_i[better] = j[better] + c
+                out_id[ok[r : r + ROW_BLOCK]] = ids[best_i]
+                out_d[ok[r : r + ROW_BLOCK]] = best_d
         return pd.DataFrame({"id": out_id, "d": out_d})
 
     return F.when(lat.isNotNull() & lon.isNotNull(), nearest(lat, lon))

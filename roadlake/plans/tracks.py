@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadlake.catalog import standard_feeds
 from roadlake.operators import tracks as tr
-from roadlake.operators.joins import BROADCAST_MAX_ROWS, bounded_rows
+from roadlake.operators.joins import bounded_rows
 from roadlake.operators.produce import encode_records, split_observations
 from roadlake.operators.spatial import nearest_on_grid
 from roadlake.session import shared_root, use_utc, work_dir
@@ -94,7 +94,11 @@ def trip_distance(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def nearest_camera(spark: SparkSession, base: str, max_cameras: int = BROADCAST_MAX_ROWS) -> DataFrame:
+# Largest camera registry shipped with every task; larger ones are searched on a grid.
+MAX_SHIPPED_CAMERAS = 50_000
+
+
+def nearest_camera(spark: SparkSession, base: str, max_cameras: int = MAX_SHIPPED_CAMERAS) -> DataFrame:
     """For each kept step, the nearest active camera and its distance in metres.
 
     A registry proven to hold at most ``max_cameras`` active cameras is

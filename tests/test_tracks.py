@@ -77,7 +77,7 @@ def test_trip_distance(spark, base, ref):
     assert_keyed_equal(got, exp, "trip_id", tol=1e-7)
 
 
-@pytest.mark.parametrize("max_cameras", [200_000, 0])
+@pytest.mark.parametrize("max_cameras", [50_000, 0])
 def test_nearest_camera(spark, base, ref, max_cameras):
     got = spark_rows(tracks.nearest_camera(spark, base, max_cameras=max_cameras))
     cams = brute.read(base, "cameras")
@@ -188,3 +188,22 @@ def brute_steps(spark, base):
 
 def brute_trips(spark, base):
     return spark.read.parquet(f"{base}/trips.parquet")
+
+
+def test_nearest_point_in_small_blocks(spark, monkeypatch):
+    import random
+
+    monkeypatch.setattr(tr, "ROW_BLOCK", 3)
+    monkeypatch.setattr(tr, "POINT_BLOCK", 5)
+    rng = random.Random(3)
+    # made-up points and positions for the test
+    pts = [(f"C{i:03d}", 21 + rng.random(), 79 + rng.random()) for i in range(23)]
+    rows = [(i, 21 + rng.random(), 79 + rng.random()) for i in range(50)] + [(99, None, 79.0)]
+    df = spark.createDataFrame(rows, "k int, lat double, lon double")
+    from pyspark.sql import functions as F
+
+    got = {r["k"]: r["b"] for r in df.select("k", tr.nearest_point(F.col("lat"), F.col("lon"), pts, 6371008.8).alias("b")).collect()}
+    assert got[99] is None
+    for k, la, lo in rows[:-1]:
+        d, pid = min((brute.haversine(la, lo, pa, po, 6371008.8), p) for p, pa, po in pts)
+        assert got[k]["id"] == pid and abs(got[k]["d"] - d) < 1e-6
