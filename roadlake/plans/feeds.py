@@ -193,3 +193,7 @@ SELECT topic, "partition", "offset", key, value, "timestamp", deliveries FROM (
 TOPIC_STREAM_SOURCE_SQL = """
 SELECT key, value, topic, "partition", "offset", "timestamp" FROM feed_messages WHERE topic = 'emergency_data'
 """
+
+PAYLOAD_TEXT_SQL = """
+SELECT topic, "partition", "offset", decode(value) AS value_text FROM feed_messages
+"""

@@ -202,3 +202,31 @@ SELECT CAST(floor(lat_e6 / 10000) AS BIGINT) AS cell_lat, CAST(floor(lon_e6 / 10
 FROM kept WHERE lat_e6 IS NOT NULL AND lon_e6 IS NOT NULL AND event_ts IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+SPLIT_OBSERVATIONS_SQL = _TRACK_CTE + """
+, obs AS (
+  SELECT k.step_id, k.device_id, k.event_ts, s.vehicle_speed, s.gps_speed, s.camera_id, s.temperature,
+         s.weather_condition, s.precipitation, s.wind_speed, s.humidity, s.air_quality_index,
+         s.incident_type, s.incident_status, d.make, d.model, d.model_year, d.fuel_type, d.vehicle_type,
+         CASE WHEN k.lat_e6 IS NULL OR k.lon_e6 IS NULL THEN NULL ELSE [k.lat_e6 / 1e6, k.lon_e6 / 1e6] END AS loc
+  FROM kept k JOIN trip_steps s ON k.step_id = s.step_id LEFT JOIN devices d ON k.device_id = d.device_id
+)
+SELECT 'vehicle' AS feed, md5('vehicle_data:' || CAST(step_id AS VARCHAR)) AS id, device_id AS "deviceID", event_ts AS "timestamp",
+       loc AS location, vehicle_speed AS speed, 'North-East' AS direction, make, model, model_year AS "year", fuel_type AS "fuelType",
+       NULL AS "vehicleType", NULL AS "cameraID", NULL AS snapshot, NULL AS temperature, NULL AS "weatherCondition",
+       NULL AS precipitation, NULL AS "windSpeed", NULL AS humidity, NULL AS "airQualityIndex", NULL AS "incidentID",
+       NULL AS type, NULL AS status, NULL AS description FROM obs
+UNION ALL
+SELECT 'gps', md5('gps_data:' || CAST(step_id AS VARCHAR)), device_id, event_ts, NULL, gps_speed, 'North-East', NULL, NULL, NULL, NULL,
+       coalesce(vehicle_type, 'private'), NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM obs
+UNION ALL
+SELECT 'traffic', md5('traffic_data:' || CAST(step_id AS VARCHAR)), device_id, event_ts, loc, NULL, NULL, NULL, NULL, NULL, NULL,
+       NULL, camera_id, 'Base64EncodedString', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM obs
+UNION ALL
+SELECT 'weather', md5('weather_data:' || CAST(step_id AS VARCHAR)), device_id, event_ts, loc, NULL, NULL, NULL, NULL, NULL, NULL,
+       NULL, NULL, NULL, temperature, weather_condition, precipitation, wind_speed, humidity, air_quality_index, NULL, NULL, NULL, NULL FROM obs
+UNION ALL
+SELECT 'emergency', md5('emergency_data:' || CAST(step_id AS VARCHAR)), device_id, event_ts, loc, NULL, NULL, NULL, NULL, NULL, NULL,
+       NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, md5('incident:' || CAST(step_id AS VARCHAR)),
+       incident_type, incident_status, 'Description of the incident' FROM obs
+"""
