@@ -62,7 +62,9 @@ def type_mismatches(messages: DataFrame, feeds: dict[str, Feed], catalog: DataFr
 
     Each object is decoded twice in one projection: under the declared types
     and with every field as text.  A field is present when its text is
-    non-NULL and mismatched when its typed value is nevertheless NULL.
+    non-NULL and mismatched when its typed value is nevertheless NULL.  Each
+    object yields one entry per declared column of its topic, summed per
+    (topic, column) with partial aggregation.
     """
     schema = union_schema(feeds)
     # Every JSON value reads into a string field, so the text decode flags a
@@ -77,23 +79,26 @@ def type_mismatches(messages: DataFrame, feeds: dict[str, Feed], catalog: DataFr
         decode_json(text, as_text, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}).alias("raw"),
     )
     objs = objs.where(F.col("raw").isNotNull() & F.col("raw._corrupt").isNull())
-    sums = []
-    for f in schema.fields:
-        present = F.col("raw")[f.name].isNotNull()
-        sums.append(F.count(F.when(present, True)).alias(f"p_{f.name}"))
-        sums.append(F.count(F.when(present & F.col("typed")[f.name].isNull(), True)).alias(f"m_{f.name}"))
-    per_topic = objs.groupBy("topic").agg(*sums)
-    long = per_topic.select(
-        "topic",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(f.name).alias("column_name"), F.col(f"p_{f.name}").alias("present"), F.col(f"m_{f.name}").alias("mismatched"))
-                    for f in schema.fields
-                ]
-            )
-        ).alias("c"),
-    ).select("topic", "c.*")
+    # one (column, present, mismatched) entry per declared column of the
+    # object's own topic, then a small two-sum aggregation per column
+    checks = None
+    for topic in sorted(feeds):
+        entries = F.array(
+            *[
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.col("raw")[c].isNotNull().cast("long").alias("present"),
+                    (F.col("raw")[c].isNotNull() & F.col("typed")[c].isNull()).cast("long").alias("mismatched"),
+                )
+                for c in feeds[topic].columns
+            ]
+        )
+        checks = F.when(F.col("topic") == topic, entries) if checks is None else checks.when(F.col("topic") == topic, entries)
+    long = (
+        objs.select("topic", F.explode(checks).alias("c"))
+        .groupBy("topic", F.col("c.column_name").alias("column_name"))
+        .agg(F.sum("c.present").alias("present"), F.sum("c.mismatched").alias("mismatched"))
+    )
     declared = catalog.select("topic", "column_name").distinct()
     return declared.join(long, ["topic", "column_name"], "left").select(
         "topic",

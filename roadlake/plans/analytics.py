@@ -92,7 +92,7 @@ def camera_enrichment(spark: SparkSession, base: str) -> DataFrame:
     """Every traffic record with its camera's registry details (NULL for unknown cameras)."""
     use_utc(spark)
     feeds = read_feeds(spark, base)
-    traffic = decode_feed(tables.messages(spark, base), feeds[obs.TRAFFIC], keep=("partition", "offset")).select(
+    traffic = decode_feed(tables.messages(spark, base, spread_rows=True), feeds[obs.TRAFFIC], keep=("partition", "offset")).select(
         "partition", "offset", "id", "cameraID"
     )
     cams = tables.cameras(spark, base).select(
@@ -179,7 +179,7 @@ def heavy_hitter_devices(spark: SparkSession, base: str) -> DataFrame:
 
 def stratified_message_sample(spark: SparkSession, base: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible sample of messages, each chosen with probability ``fraction`` within its topic."""
-    msgs = tables.messages(spark, base)
+    msgs = tables.messages(spark, base, spread_rows=True)
     return sketches.bernoulli_sample(msgs, fraction, seed, ["topic", "partition", "offset"]).select(
         "key", "value", "topic", "partition", "offset", "timestamp", "timestampType"
     )

@@ -94,7 +94,7 @@ def topic_stream_source(spark: SparkSession, base: str, topic: str = "emergency_
 
 def payload_text_query(spark: SparkSession, base: str) -> DataFrame:
     """Message values as UTF-8 text, identified by topic, partition and offset."""
-    return tables.messages(spark, base).select("topic", "partition", "offset", payload_text("value").alias("value_text"))
+    return tables.messages(spark, base, spread_rows=True).select("topic", "partition", "offset", payload_text("value").alias("value_text"))
 
 
 def json_decode(spark: SparkSession, base: str, topic: str = "weather_data") -> DataFrame:
@@ -102,7 +102,7 @@ def json_decode(spark: SparkSession, base: str, topic: str = "weather_data") ->
     use_utc(spark)
     feed = read_feeds(spark, base)[topic]
     return (
-        tables.messages(spark, base)
+        tables.messages(spark, base, spread_rows=True)
         .where(F.col("topic") == topic)
         .select("partition", "offset", decode_json(payload_text("value"), feed.schema).alias("data"))
     )
@@ -124,27 +124,27 @@ def decode_with_corrupt_record(spark: SparkSession, base: str, topic: str = "eme
     feed = read_feeds(spark, base)[topic]
     schema = feed.schema.add(CORRUPT_COLUMN, "string")
     opts = {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE"}
-    return decode_feed(tables.messages(spark, base), feed.with_schema(schema), keep=("partition", "offset"), options=opts)
+    return decode_feed(tables.messages(spark, base, spread_rows=True), feed.with_schema(schema), keep=("partition", "offset"), options=opts)
 
 
 def location_coordinates(spark: SparkSession, base: str) -> DataFrame:
     """Latitude and longitude of every positioned record, from its location text."""
     use_utc(spark)
     feeds = {t: f for t, f in read_feeds(spark, base).items() if f.has_location}
-    recs = decode_records(tables.messages(spark, base), feeds, columns=["location"])
+    recs = decode_records(tables.messages(spark, base, spread_rows=True), feeds, columns=["location"])
     pair = location_pair("location")
     return recs.select("topic", "partition", "offset", pair["latitude"].alias("latitude"), pair["longitude"].alias("longitude"))
 
 
 def message_dedup(spark: SparkSession, base: str) -> DataFrame:
     """The first delivery of each distinct message, with how often it was delivered."""
-    return dedup_messages(tables.messages(spark, base))
+    return dedup_messages(tables.messages(spark, base, spread_rows=True))
 
 
 def all_records(spark: SparkSession, base: str, columns=None, topics=None) -> DataFrame:
     """Every message of every catalog topic (or of ``topics``) decoded under its topic's schema."""
     use_utc(spark)
-    return decode_records(tables.messages(spark, base), read_feeds(spark, base), columns, topics)
+    return decode_records(tables.messages(spark, base, spread_rows=True), read_feeds(spark, base), columns, topics)
 
 
 def clean_records(spark: SparkSession, base: str, columns=None, topics=None) -> DataFrame:
@@ -171,7 +171,7 @@ GROUP BY topic, "partition"
 def topic_offset_ranges(spark: SparkSession, base: str) -> DataFrame:
     """Per topic partition: offset range, message count and broker-time span."""
     return (
-        tables.messages(spark, base)
+        tables.messages(spark, base, spread_rows=True)
         .groupBy("topic", "partition")
         .agg(
             F.min("offset").alias("min_offset"),

@@ -17,9 +17,28 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def messages(spark: SparkSession, base: str) -> DataFrame:
-    """The message log: Kafka's columns (key, value, topic, partition, offset, timestamp, timestampType)."""
-    return read_table(spark, base, "feed_messages")
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it yields fewer partitions than the cluster has cores.
+
+    A file stored as a few large row groups scans in a few tasks, which
+    leaves most cores idle during CPU-heavy steps such as JSON decoding.  A
+    large table scans in many splits and is returned unchanged, with no
+    shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def messages(spark: SparkSession, base: str, spread_rows: bool = False) -> DataFrame:
+    """The message log: Kafka's columns (key, value, topic, partition, offset, timestamp, timestampType).
+
+    ``spread_rows`` spreads a scan that yields too few partitions over all
+    cores, for jobs that decode every payload.
+    """
+    df = read_table(spark, base, "feed_messages")
+    return spread(df) if spread_rows else df
 
 
 def catalog(spark: SparkSession, base: str) -> DataFrame:
