@@ -134,3 +134,14 @@ def test_failed_commit_keeps_previous_version(spark):
     assert table.merge(batch, "b0") and not table.merge(batch, "b0")
     table.merge(batch, "b1")
     assert sorted(map(tuple, table.read().collect())) == [("a", 2), ("b", 4)]
+
+
+def test_decode_plan_has_no_exchange_and_no_python(spark, sf):
+    from roadlake.catalog import read_feeds
+    from roadlake.operators.records import decode_feed
+
+    feed = read_feeds(spark, sf)["vehicle_data"]
+    plan = decode_feed(spark.read.parquet(f"{sf}/feed_messages.parquet"), feed)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert "EvalPython" not in plan
+    assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,vehicle_data)]" in plan
