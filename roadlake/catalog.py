@@ -16,6 +16,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from roadlake.sources import fs
+
 # Catalog type names and the Spark types they declare.
 CATALOG_TYPES = {
     "string": T.StringType(),
@@ -88,8 +90,21 @@ def catalog_path(base: str) -> str:
     return f"{base.rstrip('/')}/feed_catalog.parquet"
 
 
+_FEEDS_CACHE: dict[tuple, dict[str, Feed]] = {}
+
+
 def read_feeds(spark: SparkSession, base: str) -> dict[str, Feed]:
-    return load_feeds(spark.read.parquet(catalog_path(base)))
+    """Feed descriptors from ``<base>/feed_catalog.parquet``.
+
+    The parsed catalog is kept in this process, keyed by its path and file
+    signature, so jobs that consult it several times read it once; a
+    changed catalog has a new signature and is read again.
+    """
+    path = catalog_path(base)
+    key = (path, fs.signature(spark, path))
+    if key not in _FEEDS_CACHE:
+        _FEEDS_CACHE[key] = load_feeds(spark.read.parquet(path))
+    return _FEEDS_CACHE[key]
 
 
 def union_schema(feeds: dict[str, Feed]) -> T.StructType:

@@ -77,3 +77,21 @@ def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
+
+
+def signature(spark: SparkSession, path: str) -> tuple:
+    """(newest modification time, total bytes, file count) of a file or folder; changes when its content does."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return (0, 0, 0)
+    status = fs.getFileStatus(p)
+    if status.isFile():
+        return (int(status.getModificationTime()), int(status.getLen()), 1)
+    files = fs.listFiles(p, True)
+    newest, size, count = 0, 0, 0
+    while files.hasNext():
+        f = files.next()
+        newest = max(newest, int(f.getModificationTime()))
+        size += int(f.getLen())
+        count += 1
+    return (newest, size, count)
