@@ -124,6 +124,23 @@ def haversine(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius: fl
     return F.lit(2.0 * radius) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
 
 
+def cross_track_m(lat: Column, lon: Column, lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Distance in metres of a point from the great circle through two points (all in degrees).
+
+    When the two points coincide the course is undefined and the distance
+    from the first point is returned instead.
+    """
+    p1, l1, p2, l2, p3, l3 = (F.radians(c) for c in (lat1, lon1, lat2, lon2, lat, lon))
+
+    def bearing(pa, la, pb, lb):
+        return F.atan2(F.sin(lb - la) * F.cos(pb), F.cos(pa) * F.sin(pb) - F.sin(pa) * F.cos(pb) * F.cos(lb - la))
+
+    d13 = haversine(lat1, lon1, lat, lon, EARTH_RADIUS_M) / F.lit(EARTH_RADIUS_M)
+    xt = F.abs(F.asin(F.sin(d13) * F.sin(bearing(p1, l1, p3, l3) - bearing(p1, l1, p2, l2)))) * F.lit(EARTH_RADIUS_M)
+    same = (lat1 == lat2) & (lon1 == lon2)
+    return F.when(same, d13 * F.lit(EARTH_RADIUS_M)).otherwise(xt)
+
+
 def step_length_km(kept: DataFrame) -> Column:
     """Length of the path leg ending at a kept step with a known position.
 

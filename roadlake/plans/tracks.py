@@ -121,6 +121,28 @@ def nearest_camera(spark: SparkSession, base: str, max_cameras: int = MAX_SHIPPE
     )
 
 
+def trip_route_deviation(spark: SparkSession, base: str) -> DataFrame:
+    """Per trip: kept steps with a position and their largest distance from the straight route.
+
+    The straight route is the great circle through the trip's origin and
+    destination; a large deviation flags detours and vehicles that turn back.
+    Trips without a positioned kept step get NULL.
+    """
+    use_utc(spark)
+    trips = tables.trips(spark, base)
+    kept = tr.until_arrival(tr.rebuild_tracks(tables.trip_steps(spark, base), trips))
+    located = kept.where(F.col("lat_e6").isNotNull() & F.col("lon_e6").isNotNull())
+    dev = tr.cross_track_m(
+        F.col("latitude"), F.col("longitude"),
+        F.col("origin_lat_e6") / F.lit(1_000_000.0), F.col("origin_lon_e6") / F.lit(1_000_000.0),
+        F.col("dest_lat_e6") / F.lit(1_000_000.0), F.col("dest_lon_e6") / F.lit(1_000_000.0),
+    )
+    per_trip = located.groupBy("trip_id").agg(F.count(F.lit(1)).alias("positioned_steps"), F.max(dev).alias("max_deviation_m"))
+    return trips.select("trip_id").join(per_trip, "trip_id", "left").select(
+        "trip_id", F.coalesce("positioned_steps", F.lit(0)).cast("bigint").alias("positioned_steps"), "max_deviation_m"
+    )
+
+
 def track_grid_density(spark: SparkSession, base: str) -> DataFrame:
     """Kept steps and distinct devices per 0.01-degree cell and hour."""
     steps = kept_steps(spark, base).where(

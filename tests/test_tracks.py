@@ -207,3 +207,26 @@ def test_nearest_point_in_small_blocks(spark, monkeypatch):
     for k, la, lo in rows[:-1]:
         d, pid = min((brute.haversine(la, lo, pa, po, 6371008.8), p) for p, pa, po in pts)
         assert got[k]["id"] == pid and abs(got[k]["d"] - d) < 1e-6
+
+
+def _cross_track(lat, lon, lat1, lon1, lat2, lon2, r=6371008.8):
+    if (lat1, lon1) == (lat2, lon2):
+        return brute.haversine(lat1, lon1, lat, lon, r)
+    p1, l1, p2, l2, p3, l3 = map(math.radians, (lat1, lon1, lat2, lon2, lat, lon))
+
+    def bearing(pa, la, pb, lb):
+        return math.atan2(math.sin(lb - la) * math.cos(pb), math.cos(pa) * math.sin(pb) - math.sin(pa) * math.cos(pb) * math.cos(lb - la))
+
+    d13 = brute.haversine(lat1, lon1, lat, lon, r) / r
+    return abs(math.asin(math.sin(d13) * math.sin(bearing(p1, l1, p3, l3) - bearing(p1, l1, p2, l2)))) * r
+
+
+def test_trip_route_deviation(spark, base, ref):
+    got = spark_rows(tracks.trip_route_deviation(spark, base))
+    trips = brute.read(base, "trips")
+    exp = []
+    for t in trips.itertuples():
+        k = ref[(ref.trip_id == t.trip_id) & ref.kept & ref.lat_e6.notna() & ref.lon_e6.notna()]
+        devs = [_cross_track(r.lat_e6 / 1e6, r.lon_e6 / 1e6, t.origin_lat_e6 / 1e6, t.origin_lon_e6 / 1e6, t.dest_lat_e6 / 1e6, t.dest_lon_e6 / 1e6) for r in k.itertuples()]
+        exp.append({"trip_id": t.trip_id, "positioned_steps": len(devs), "max_deviation_m": max(devs) if devs else None})
+    assert_keyed_equal(got, exp, "trip_id", tol=1e-6)
