@@ -290,3 +290,19 @@ def silent_devices(spark: SparkSession, base: str) -> DataFrame:
     seen = clean_records(spark, base, ["deviceID"]).where(F.col("deviceID").isNotNull()).select("deviceID").distinct()
     reg = tables.devices(spark, base).select("device_id", "vehicle_type", "registered_at")
     return reg.join(seen, reg["device_id"] == seen["deviceID"], "left_anti")
+
+
+def camera_passes_per_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Traffic records and distinct devices per registered camera and event-time hour.
+
+    Records are the clean traffic records with a known camera, device and
+    time; the camera side of the traffic density map.  Counting runs before
+    the registry join, so the join sees one row per camera and hour.
+    """
+    traffic = _clean_topic(spark, base, obs.TRAFFIC, ["deviceID", "cameraID", "timestamp"])
+    traffic = traffic.where(F.col("cameraID").isNotNull() & F.col("deviceID").isNotNull() & F.col("timestamp").isNotNull())
+    counts = traffic.groupBy("cameraID", rollups.hour_of().alias("hour")).agg(
+        F.count(F.lit(1)).alias("passes"), F.countDistinct("deviceID").alias("devices")
+    )
+    cams = tables.cameras(spark, base).select(F.col("camera_id").alias("cameraID"), "road_name")
+    return counts.join(broadcast_if_bounded(cams), "cameraID").select("cameraID", "road_name", "hour", "passes", "devices")

@@ -358,3 +358,19 @@ def test_silent_devices(spark, base, clean):
     seen = set(clean["deviceID"].dropna())
     reg = brute.read(base, "devices")
     assert got == {d for d in reg["device_id"] if d not in seen}
+
+
+def test_camera_passes_per_hour(spark, base, clean):
+    got = spark_rows(analytics.camera_passes_per_hour(spark, base))
+    cams = brute.read(base, "cameras").set_index("camera_id")
+    t = clean[(clean.topic == "traffic_data") & clean["cameraID"].notna() & clean["deviceID"].notna() & clean["timestamp"].notna()]
+    groups = {}
+    for r in t.to_dict("records"):
+        if r["cameraID"] not in cams.index:
+            continue
+        k = (r["cameraID"], _hour(brute.norm_ts(r["timestamp"])))
+        n, devs = groups.get(k, (0, set()))
+        devs.add(r["deviceID"])
+        groups[k] = (n + 1, devs)
+    exp = [{"cameraID": c, "road_name": cams.loc[c]["road_name"], "hour": h, "passes": n, "devices": len(d)} for (c, h), (n, d) in groups.items()]
+    assert_keyed_equal(got, frame_rows(pd.DataFrame(exp), list(exp[0])), ["cameraID", "hour"])
