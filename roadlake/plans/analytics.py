@@ -236,8 +236,10 @@ def message_lag_stats(spark: SparkSession, base: str) -> DataFrame:
 def late_rows(spark: SparkSession, base: str) -> DataFrame:
     """Records behind their topic's 2-minute watermark on arrival, with how far behind."""
     recs = all_records(spark, base, ["id", "timestamp"])
+    # five topics are five very large keys, so the ordered scan runs per
+    # (topic, broker-time minute); the carried table has one row per minute
     marked = late_against_watermark(
-        recs, "topic", ["broker_ts", "partition", "offset"], "timestamp", 120, F.date_trunc("hour", "broker_ts")
+        recs, "topic", ["broker_ts", "partition", "offset"], "timestamp", 120, F.date_trunc("minute", "broker_ts")
     )
     return marked.where("late").select(
         "topic", "partition", "offset", "id", "timestamp", "watermark",
