@@ -258,7 +258,9 @@ def device_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Activity sessions per device, split by more than ten minutes of silence."""
     vehicle = _clean_topic(spark, base, obs.VEHICLE, ["deviceID", "timestamp", "speed"])
     vehicle = vehicle.where(F.col("deviceID").isNotNull() & F.col("timestamp").isNotNull()).select("deviceID", "timestamp", "speed")
-    numbered = gap_sessions(vehicle, "deviceID", "timestamp", 600, F.date_trunc("hour", "timestamp"))
+    # minute buckets: a device holding a large share of all records still
+    # puts at most one minute of its records in one window task
+    numbered = gap_sessions(vehicle, "deviceID", "timestamp", 600, F.date_trunc("minute", "timestamp"))
     return numbered.groupBy("deviceID", "session").agg(
         F.min("timestamp").alias("session_start"),
         F.max("timestamp").alias("session_end"),
