@@ -145,3 +145,32 @@ def test_decode_plan_has_no_exchange_and_no_python(spark, sf):
     assert "Exchange" not in plan
     assert "EvalPython" not in plan
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,vehicle_data)]" in plan
+
+
+def test_asof_join_edges(spark):
+    from roadlake.operators.asof import asof_join
+
+    t0 = datetime(2024, 1, 1, 10, 0, 0)
+    # made-up readings for the test
+    right = spark.createDataFrame(
+        [("d", t0, "w2", 1.0), ("d", t0, "w1", 2.0), ("d", datetime(2024, 1, 1, 10, 30), "w3", 3.0), ("e", t0, "x1", 4.0)],
+        "k string, ts timestamp, rid string, v double",
+    )
+    left = spark.createDataFrame(
+        [
+            ("d", t0, "same-time"),
+            ("d", datetime(2024, 1, 1, 10, 10), "exactly-600s"),
+            ("d", datetime(2024, 1, 1, 10, 10, 0, 1), "just-over"),
+            ("d", datetime(2024, 1, 1, 10, 35), "after-w3"),
+            ("d", datetime(2024, 1, 1, 9, 59), "before-all"),
+            ("f", t0, "other-key"),
+        ],
+        "k string, ts timestamp, lid string",
+    )
+    got = {r["lid"]: (r["rid"], r["lag_s"]) for r in asof_join(left, right, "k", "ts", 600, "rid", ["v"], "lid").collect()}
+    assert got["same-time"] == ("w1", 0.0)
+    assert got["exactly-600s"] == ("w1", 600.0)
+    assert got["just-over"] == (None, None)
+    assert got["after-w3"] == ("w3", 300.0)
+    assert got["before-all"] == (None, None)
+    assert got["other-key"] == (None, None)
