@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlake.catalog import Feed, union_schema
+from roadlake.operators.records import type_groups
 from roadlake.functions.payload import decode_json, location_pair, payload_problem, payload_text
 
 # Validation reason codes, in alphabetical order.
@@ -66,16 +67,18 @@ def type_mismatches(messages: DataFrame, feeds: dict[str, Feed], catalog: DataFr
     object yields one entry per declared column of its topic, summed per
     (topic, column) with partial aggregation.
     """
-    schema = union_schema(feeds)
+    groups = type_groups(feeds)
+    names = sorted({c for f in feeds.values() for c in f.columns})
     # Every JSON value reads into a string field, so the text decode flags a
     # corrupt record only when the payload is not one JSON object.
     as_text = T.StructType(
-        [T.StructField(f.name, T.StringType(), True) for f in schema.fields] + [T.StructField("_corrupt", T.StringType(), True)]
+        [T.StructField(c, T.StringType(), True) for c in names] + [T.StructField("_corrupt", T.StringType(), True)]
     )
     text = payload_text("value")
+    group_of = {t: i for i, members in enumerate(groups) for t in members}
     objs = messages.where(F.col("topic").isin(sorted(feeds))).select(
         "topic",
-        decode_json(text, schema).alias("typed"),
+        *[decode_json(text, union_schema({t: feeds[t] for t in members})).alias(f"typed{i}") for i, members in enumerate(groups)],
         decode_json(text, as_text, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}).alias("raw"),
     )
     objs = objs.where(F.col("raw").isNotNull() & F.col("raw._corrupt").isNull())
@@ -88,7 +91,7 @@ def type_mismatches(messages: DataFrame, feeds: dict[str, Feed], catalog: DataFr
                 F.struct(
                     F.lit(c).alias("column_name"),
                     F.col("raw")[c].isNotNull().cast("long").alias("present"),
-                    (F.col("raw")[c].isNotNull() & F.col("typed")[c].isNull()).cast("long").alias("mismatched"),
+                    (F.col("raw")[c].isNotNull() & F.col(f"typed{group_of[topic]}")[c].isNull()).cast("long").alias("mismatched"),
                 )
                 for c in feeds[topic].columns
             ]

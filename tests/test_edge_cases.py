@@ -174,3 +174,27 @@ def test_asof_join_edges(spark):
     assert got["after-w3"] == ("w3", 300.0)
     assert got["before-all"] == (None, None)
     assert got["other-key"] == (None, None)
+
+
+def test_conflicting_column_types_across_topics(spark):
+    from roadlake.catalog import feeds_from_rows
+    from roadlake.operators.records import decode_records
+
+    # a made-up catalog in which two topics declare speed with different types
+    feeds = feeds_from_rows(
+        [
+            {"topic": "a", "feed": "a", "ordinal": 1, "column_name": "id", "data_type": "string", "event_time": False},
+            {"topic": "a", "feed": "a", "ordinal": 2, "column_name": "speed", "data_type": "double", "event_time": False},
+            {"topic": "b", "feed": "b", "ordinal": 1, "column_name": "id", "data_type": "string", "event_time": False},
+            {"topic": "b", "feed": "b", "ordinal": 2, "column_name": "speed", "data_type": "string", "event_time": False},
+            {"topic": "b", "feed": "b", "ordinal": 3, "column_name": "note", "data_type": "int", "event_time": False},
+        ]
+    )
+    rows = [("a", '{"id":"1","speed":1.5}'), ("b", '{"id":"2","speed":"fast","note":3}'), ("a", '{"id":"3","speed":"1.5"}'), ("b", '{"id":"4","speed":2}')]
+    msgs = spark.createDataFrame(
+        [(None, v.encode(), t, 0, i, datetime(2024, 1, 1), 0) for i, (t, v) in enumerate(rows)], MESSAGE_SCHEMA
+    )
+    out = decode_records(msgs, feeds)
+    assert dict(out.dtypes)["speed"] == "string" and dict(out.dtypes)["note"] == "int"
+    got = {r["id"]: (r["speed"], r["note"]) for r in out.collect()}
+    assert got == {"1": ("1.5", None), "2": ("fast", 3), "3": (None, None), "4": ("2", None)}
