@@ -36,19 +36,22 @@ def decode_json(text, schema: T.StructType, options: dict | None = None) -> Colu
     timestamps are read in the session zone (UTC in every job), zoned ones are
     converted, and a JSON integer is epoch seconds.
     """
-    if options:
-        return F.from_json(as_column(text), schema, options)
-    return F.from_json(as_column(text), schema)
+    return F.from_json(as_column(text), schema, {"allowSingleQuotes": "false", **(options or {})})
 
 
 def payload_problem(text) -> Column:
-    """Why a payload text is not a JSON object, or NULL when it is one."""
+    """Why a payload text is not a JSON object, or NULL when it is one.
+
+    Read as the only element of an array, the text must be one value with
+    nothing after it; an object may repeat a key.
+    """
     t = as_column(text)
+    values = F.json_array_length(F.concat(F.lit("["), t, F.lit("]")))
     first = F.substring(F.regexp_replace(t, r"^\s+", ""), 1, 1)
     return (
         F.when(t.isNull(), F.lit(NULL_VALUE))
         .when(F.trim(t, F.lit(" \t\r\n")) == "", F.lit(EMPTY))
-        .when(F.try_parse_json(t).isNull(), F.lit(INVALID_JSON))
+        .when(F.coalesce(values, F.lit(0)) != 1, F.lit(INVALID_JSON))
         .when(first != "{", F.lit(NOT_OBJECT))
     )
 

@@ -32,11 +32,13 @@ def _nearest(lat: Column, lon: Column, centers: list[tuple[float, float]]) -> Co
     return F.aggregate(arr, init, step)["i"]
 
 
-def kmeans_hotspots(points: DataFrame, k: int = 8, seed: int = 7, max_refine: int = 200) -> DataFrame:
+def kmeans_hotspots(points: DataFrame, k: int = 8, seed: int = 7, tolerance: float = 1e-9, max_refine: int = 1000) -> DataFrame:
     """Cluster ``latitude, longitude`` points into ``k`` clusters.
 
     Returns ``cluster_id, center_lat, center_lon, points``.  ``points`` should
     be checkpointed by the caller, since it is scanned once per iteration.
+    Centres are refined until none moves by more than ``tolerance`` degrees;
+    if that takes over ``max_refine`` passes, an error is raised.
     """
     vec = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
@@ -48,9 +50,12 @@ def kmeans_hotspots(points: DataFrame, k: int = 8, seed: int = 7, max_refine: in
             for r in assigned.groupBy("cluster_id").agg(F.avg("latitude").alias("lat"), F.avg("longitude").alias("lon")).collect()
         }
         updated = [means.get(i, c) for i, c in enumerate(centers)]
-        if updated == centers:
-            break
+        moved = max(abs(a - b) for old, new in zip(centers, updated) for a, b in zip(old, new))
         centers = updated
+        if moved <= tolerance:
+            break
+    else:
+        raise RuntimeError(f"k-means did not settle within {max_refine} passes")
     assigned = points.select(_nearest(F.col("latitude"), F.col("longitude"), centers).alias("cluster_id"))
     counts = assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("points"))
     spark = points.sparkSession

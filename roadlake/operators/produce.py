@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlake.catalog import Feed
-from roadlake.operators.joins import broadcast_if_bounded
 
 # Constant values the producer puts in every record of a feed.
 DIRECTION = "North-East"
@@ -71,7 +70,7 @@ def split_observations(steps: DataFrame, devices: DataFrame) -> DataFrame:
         F.col("fuel_type").alias("_fuel"),
         F.col("vehicle_type").alias("_vtype"),
     )
-    rows = steps.join(broadcast_if_bounded(reg), "device_id", "left")
+    rows = steps.join(reg, "device_id", "left")
     location = F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(), F.array("latitude", "longitude"))
     common = {"deviceID": F.col("device_id"), "timestamp": F.col("event_ts")}
     located = {**common, "location": location}

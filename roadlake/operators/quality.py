@@ -76,11 +76,12 @@ def type_mismatches(messages: DataFrame, feeds: dict[str, Feed], catalog: DataFr
     )
     text = payload_text("value")
     group_of = {t: i for i, members in enumerate(groups) for t in members}
-    objs = messages.where(F.col("topic").isin(sorted(feeds))).select(
-        "topic",
+    decoded = F.struct(
         *[decode_json(text, union_schema({t: feeds[t] for t in members})).alias(f"typed{i}") for i, members in enumerate(groups)],
         decode_json(text, as_text, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}).alias("raw"),
     )
+    # explode keeps the filter below from running the parse a second time
+    objs = messages.where(F.col("topic").isin(sorted(feeds))).select("topic", F.explode(F.array(decoded)).alias("d")).select("topic", "d.*")
     objs = objs.where(F.col("raw").isNotNull() & F.col("raw._corrupt").isNull())
     # one (column, present, mismatched) entry per declared column of the
     # object's own topic, then a small two-sum aggregation per column

@@ -73,7 +73,10 @@ def decode_records(messages: DataFrame, feeds: dict[str, Feed], columns=None, to
             schema = T.StructType([f for f in schema.fields if f.name in wanted])
         schemas.append(schema)
         parsed.append(decode_json(text, schema).alias(f"_d{i}"))
-    rows = rows.select("topic", "partition", "offset", F.col("timestamp").alias("broker_ts"), *parsed)
+    # passing through explode keeps later filters on decoded columns from
+    # being pushed below the parse, which would then run twice
+    record = F.explode(F.array(F.struct(*parsed))).alias("_d")
+    rows = rows.select("topic", "partition", "offset", F.col("timestamp").alias("broker_ts"), record)
     names: list[str] = []
     for topic in topic_list:
         for c in feeds[topic].columns:
@@ -86,10 +89,10 @@ def decode_records(messages: DataFrame, feeds: dict[str, Feed], columns=None, to
         value = None
         for i, members in parts:
             declaring = [t for t in members if c in feeds[t].columns]
-            v = F.col(f"_d{i}")[c].cast(out_type)
+            v = F.col(f"_d._d{i}")[c].cast(out_type)
             cond = F.col("topic").isin(declaring)
             value = F.when(cond, v) if value is None else value.when(cond, v)
         if len(parts) == 1 and len([t for t in parts[0][1] if c in feeds[t].columns]) == len(topic_list):
-            value = F.col(f"_d{parts[0][0]}")[c]
+            value = F.col(f"_d._d{parts[0][0]}")[c]
         cols.append(value.alias(c))
     return rows.select("topic", "partition", "offset", "broker_ts", *cols)

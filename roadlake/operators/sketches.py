@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlake.session import materialize
+
 
 def approx_distinct(df: DataFrame, keys, col: str, rsd: float = 0.01, alias: str = "distinct") -> DataFrame:
     return df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias(alias))
@@ -40,9 +42,9 @@ def top_k_per_group(
 
 def heavy_hitters(df: DataFrame, key: str, share: float, count_col: str = "est_records") -> DataFrame:
     """Keys holding at least ``share`` of all rows, with their counts."""
-    total = df.select(F.count(F.lit(1))).scalar()
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
-    return counts.where(F.col(count_col) >= F.lit(share) * total)
+    counts = materialize(df.groupBy(key).agg(F.count(F.lit(1)).alias(count_col)))
+    total = counts.agg(F.coalesce(F.sum(count_col), F.lit(0))).first()[0]
+    return counts.where(F.col(count_col) >= F.lit(share) * F.lit(total))
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int, identity) -> DataFrame:

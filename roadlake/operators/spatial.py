@@ -1,14 +1,13 @@
 """Exact nearest point on a sphere for registries of any size.
 
-Points are assigned to square cells of ``cell_deg`` degrees and copied into
-the 3x3 block of cells around their own, so a row joins only the points of
-its block.  The nearest of those is accepted when it is strictly closer than
-any point outside the block can be: a point outside differs from the row by
-at least the distance to the block's edge in latitude (``R * dphi``) or in
-longitude (``R * asin(cos(phi) * sin(dlambda))``, the distance to a
-meridian).  Rows not accepted try again on a grid four times coarser; a grid
-of 360-degree cells puts every point in every block, so the last level is
-exact for all remaining rows.  Ties go to the smaller point id.
+Rows are gathered into small square cells.  For each cell that holds rows, the
+points that can be nearest to any place in it are found once: if the nearest
+point to the cell's centre is at distance d, no place in the cell is nearer to a
+point further than d plus the cell's diameter from the centre.  Cells are
+refined from large to small, and each takes its candidates from the larger cell
+around it, so that few points are compared with a cell.  Distances are great
+circles throughout, which makes the 180th meridian and the poles ordinary
+places.  Rows then meet only the candidates of their own cell.
 """
 
 from __future__ import annotations
@@ -17,68 +16,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.operators.tracks import haversine
+from roadlake.session import materialize
 
+# Side of the smallest cells in degrees, and how many times smaller each level of cells is.
+CELL_DEG = 0.01125
+LEVELS = 4
+STEP_BITS = 3
 
-def _edge_bound(lat: Column, lon: Column, ci: Column, cj: Column, size: float, radius: float) -> Column:
-    lo_lat = (ci - 1) * F.lit(size)
-    hi_lat = (ci + 2) * F.lit(size)
-    lo_lon = (cj - 1) * F.lit(size)
-    hi_lon = (cj + 2) * F.lit(size)
-    dphi = F.least(lat - lo_lat, hi_lat - lat)
-    dlam = F.least(lon - lo_lon, hi_lon - lon, F.lit(90.0))
-    by_lat = F.lit(radius) * F.radians(dphi)
-    by_lon = F.lit(radius) * F.asin(F.cos(F.radians(lat)) * F.sin(F.radians(dlam)))
-    return F.least(by_lat, by_lon)
 
+def _cell(degrees: Column, origin: float) -> Column:
+    return F.floor((degrees + F.lit(origin)) / F.lit(CELL_DEG)).cast("long")
 
-def nearest_on_grid(
-    rows: DataFrame,
-    key: str,
-    points: DataFrame,
-    point_id: str,
-    radius: float,
-    cell_deg: float = 0.05,
-    growth: int = 4,
-) -> DataFrame:
-    """``key, point_id, distance`` of the nearest point to each row with a position.
 
-    ``rows``: ``key, latitude, longitude``; ``points``: ``point_id, latitude, longitude``.
-    Rows with a NULL coordinate are not returned.  The session needs a
-    checkpoint directory (``spark.checkpoint.dir``) for the per-level cuts.
+def nearest_points(rows: DataFrame, key: str, points: DataFrame, point_id: str, radius: float) -> DataFrame:
+    """``key, point_id, distance``: the nearest point to each row; ties go to the smaller id.
+
+    ``rows``: ``key, latitude, longitude``, read twice, so an expensive plan
+    should be materialized first.  ``points``: ``point_id, latitude,
+    longitude``.  A row with a NULL coordinate, or without any point, gets NULLs.
     """
-    pending = rows.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-        key, F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon")
-    ).checkpoint()
-    pts = points.select(F.col(point_id).alias("_pid"), F.col("latitude").alias("_plat"), F.col("longitude").alias("_plon"))
-    offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
-    found = []
-    size = cell_deg
-    while True:
-        last = size >= 360.0
-        block = pts.select(
-            "_pid", "_plat", "_plon",
-            F.explode(offsets).alias("_o"),
-            F.floor(F.col("_plat") / size).alias("_pci"),
-            F.floor(F.col("_plon") / size).alias("_pcj"),
-        ).select("_pid", "_plat", "_plon", (F.col("_pci") + F.col("_o.a")).alias("_ci"), (F.col("_pcj") + F.col("_o.b")).alias("_cj"))
-        cells = pending.withColumn("_ci", F.floor(F.col("_lat") / size)).withColumn("_cj", F.floor(F.col("_lon") / size))
-        pairs = cells.join(block, ["_ci", "_cj"]).select(
-            key, "_lat", "_lon", "_ci", "_cj", "_pid",
-            haversine(F.col("_lat"), F.col("_lon"), F.col("_plat"), F.col("_plon"), radius).alias("_d"),
-        )
-        best = pairs.groupBy(key, "_lat", "_lon", "_ci", "_cj").agg(F.min(F.struct("_d", "_pid")).alias("_b"))
-        bound = _edge_bound(F.col("_lat"), F.col("_lon"), F.col("_ci"), F.col("_cj"), size, radius)
-        accepted = best if last else best.where(F.col("_b._d") < bound)
-        found.append(accepted.select(key, F.col("_b._pid").alias(point_id), F.col("_b._d").alias("distance")))
-        if last:
-            break
-        # the rows still open become a written checkpoint, so each level is
-        # computed once and later levels do not replay the earlier ones
-        pending = pending.join(accepted.select(key), key, "left_anti").checkpoint()
-        if pending.isEmpty():
-            break
-        size = min(size * growth, 360.0)
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
+    turn = F.pmod(F.col("longitude") + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
+    placed = rows.select(key, "latitude", "longitude", _cell(F.col("latitude"), 90.0).alias("_ci"), _cell(turn, 180.0).alias("_cj"))
+    cells = materialize(placed.where("_ci IS NOT NULL AND _cj IS NOT NULL").select("_ci", "_cj").distinct())
+    candidates = points.where("latitude IS NOT NULL AND longitude IS NOT NULL").select(
+        F.col(point_id).alias("_pid"), F.col("latitude").alias("_plat"), F.col("longitude").alias("_plon")
+    )
+    for level in range(LEVELS, -1, -1):
+        bits = STEP_BITS * level
+        size = CELL_DEG * (1 << bits)
+        here = cells.select(F.shiftright("_ci", bits).alias("_ci"), F.shiftright("_cj", bits).alias("_cj")).distinct()
+        if level == LEVELS:
+            # the whole sphere has a few dozen cells of this size
+            across = lambda degrees: F.explode(F.sequence(F.lit(0), F.lit(int(degrees / size) + 1)).cast("array<long>"))
+            near = candidates.withColumn("_ci", across(180)).withColumn("_cj", across(360)).join(here, ["_ci", "_cj"], "left_semi")
+        else:
+            parents = here.select("_ci", "_cj", F.shiftright("_ci", STEP_BITS).alias("_pi"), F.shiftright("_cj", STEP_BITS).alias("_pj"))
+            near = parents.join(candidates.withColumnsRenamed({"_ci": "_pi", "_cj": "_pj"}), ["_pi", "_pj"]).drop("_pi", "_pj")
+        centre = ((F.col("_ci") + F.lit(0.5)) * size - 90.0, (F.col("_cj") + F.lit(0.5)) * size - 180.0)
+        near = near.withColumn("_d", haversine(*centre, F.col("_plat"), F.col("_plon"), radius))
+        diameter = F.radians(F.lit(size * 2**0.5)) * radius * 1.000001 + 0.001
+        reach = near.groupBy("_ci", "_cj").agg((F.min("_d") + diameter).alias("_reach"))
+        candidates = materialize(near.join(reach, ["_ci", "_cj"]).where("_d <= _reach").drop("_d", "_reach"))
+    distance = haversine(F.col("latitude"), F.col("longitude"), F.col("_plat"), F.col("_plon"), radius)
+    found = placed.join(candidates, ["_ci", "_cj"], "left").groupBy(key).agg(
+        F.min(F.when(F.col("_pid").isNotNull(), F.struct(distance.alias("d"), F.col("_pid").alias("id")))).alias("b")
+    )
+    return found.select(key, F.col("b.id").alias(point_id), F.col("b.d").alias("distance"))

@@ -20,21 +20,14 @@ grouped ``min`` and joined back.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlake.operators.joins import broadcast_if_bounded
 from roadlake.session import materialize
 
 # Sequence numbers per chunk of the two-level running sums.
 CHUNK = 65536
 
-# Rows and points scored at once by the nearest-point scorer.
-ROW_BLOCK = 1024
-POINT_BLOCK = 2048
-
 EARTH_RADIUS_KM = 6371.0088
 EARTH_RADIUS_M = 6371008.8
 
@@ -67,7 +60,7 @@ def rebuild_tracks(steps: DataFrame, trips: DataFrame, chunk: int = CHUNK) -> Da
     number of sequence numbers summed per window task.
     """
     t = trips.select("trip_id", "device_id", "start_ts", "origin_lat_e6", "origin_lon_e6", "dest_lat_e6", "dest_lon_e6")
-    joined = steps.join(broadcast_if_bounded(t), "trip_id").withColumns(
+    joined = steps.join(t, "trip_id").withColumns(
         {"_has_dlat": F.col("dlat_e6").isNotNull().cast("int"), "_has_dlon": F.col("dlon_e6").isNotNull().cast("int")}
     )
     sums = running_sums(
@@ -164,46 +157,3 @@ def step_length_km(kept: DataFrame) -> Column:
 def grid_cell(e6: str, cell_e6: int = 10_000) -> Column:
     """Integer grid cell of a micro-degree coordinate, rounding towards minus infinity."""
     return ((F.col(e6) - F.pmod(F.col(e6), F.lit(cell_e6))) / F.lit(cell_e6)).cast("bigint")
-
-
-def nearest_point(lat: Column, lon: Column, points: list[tuple[str, float, float]], radius: float) -> Column:
-    """``struct(id, d)``: the nearest of ``points`` (id, lat, lon) by haversine; ties to the smaller id.
-
-    ``points`` is a registry whose size the caller has checked.  It travels
-    with the task, and each Arrow batch of rows is scored against all points
-    at once with numpy, so no row-by-point pairs are ever materialized as
-    rows.  Rows with a NULL coordinate get NULL.
-    """
-    pts = sorted(points)
-    ids = np.array([p[0] for p in pts], dtype=object)
-    plat = np.radians(np.array([p[1] for p in pts], dtype="float64"))
-    plon = np.radians(np.array([p[2] for p in pts], dtype="float64"))
-
-    @F.pandas_udf("struct<id:string,d:double>")
-    def nearest(la: pd.Series, lo: pd.Series) -> pd.DataFrame:
-        out_id = np.full(len(la), None, dtype=object)
-        out_d = np.full(len(la), np.nan)
-        ok = np.flatnonzero(la.notna().to_numpy() & lo.notna().to_numpy())
-        if len(ok) and len(pts):
-            p1_all = np.radians(la.to_numpy(dtype="float64")[ok])
-            l1_all = np.radians(lo.to_numpy(dtype="float64")[ok])
-            # score in blocks of rows x points so memory stays a few MB per task
-            for r in range(0, len(ok), ROW_BLOCK):
-                p1 = p1_all[r : r + ROW_BLOCK, None]
-                l1 = l1_all[r : r + ROW_BLOCK, None]
-                best_d = np.full(len(p1), np.inf)
-                best_i = np.zeros(len(p1), dtype=np.int64)
-                for c in range(0, len(pts), POINT_BLOCK):
-                    pl, po = plat[c : c + POINT_BLOCK], plon[c : c + POINT_BLOCK]
-                    a = np.sin((pl - p1) / 2) ** 2 + np.cos(p1) * np.cos(pl) * np.sin((po - l1) / 2) ** 2
-                    d = 2.0 * radius * np.arcsin(np.sqrt(np.minimum(1.0, a)))
-                    j = np.argmin(d, axis=1)
-                    dj = d[np.arange(len(j)), j]
-                    better = dj < best_d
-                    best_d[better] = dj[better]
-                    best_i[better] = j[better] + c
-                out_id[ok[r : r + ROW_BLOCK]] = ids[best_i]
-                out_d[ok[r : r + ROW_BLOCK]] = best_d
-        return pd.DataFrame({"id": out_id, "d": out_d})
-
-    return F.when(lat.isNotNull() & lon.isNotNull(), nearest(lat, lon))

@@ -16,13 +16,12 @@ from roadlake.functions.payload import is_incident, title_type
 from roadlake.operators import observations as obs
 from roadlake.operators import rollups, sketches, state
 from roadlake.operators.asof import asof_join
-from roadlake.operators.joins import broadcast_if_bounded
 from roadlake.operators.quality import lag_summary
 from roadlake.operators.records import decode_feed
 from roadlake.operators.scans import gap_sessions, late_against_watermark, nearest_rank
 from roadlake.plans.feeds import all_records, clean_records
 from roadlake.session import materialize, use_utc, work_dir
-from roadlake.sources import tables
+from roadlake.sources import fs, tables
 from roadlake.streaming.tables import KeyedTable, VersionedDataset
 
 
@@ -41,29 +40,39 @@ def observation_completeness(spark: SparkSession, base: str) -> DataFrame:
     return obs.completeness(feeds_joined_by_observation(spark, base))
 
 
-def device_latest_state(spark: SparkSession, base: str) -> DataFrame:
+def _input_key(spark: SparkSession, base: str) -> str:
+    """Names one state of the message log: its path, newest change, size and number of files."""
+    path = tables.table_path(base, "feed_messages")
+    return "@".join(map(str, (path, *fs.signature(spark, path))))
+
+
+def device_latest_state(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
     """Current vehicle state per device, kept in a table merged by device.
 
     The table is folded with ``max`` of (timestamp, broker time, id), so a
     rerun or a replayed batch leaves it unchanged and a new batch replaces a
-    device's row only with a later record.
+    device's row only with a later record.  ``table`` is the folder of the
+    table to maintain; without one, a new table is built.
     """
     vehicle = _clean_topic(spark, base, obs.VEHICLE, ["deviceID", "timestamp", "location", "speed"])
     updates = state.latest_vehicle_state(vehicle)
-    table = KeyedTable(spark, work_dir(spark, "device_latest_state"), state.combine_latest_state)
-    table.merge(updates, batch_key="full-load")
-    table.merge(updates, batch_key="full-load")
-    return table.read().select("deviceID", "id", "timestamp", "location", "speed")
+    current = KeyedTable(spark, table or work_dir(spark, "device_latest_state"), state.combine_latest_state)
+    current.merge(updates, batch_key=_input_key(spark, base))
+    return current.read().select("deviceID", "id", "timestamp", "location", "speed")
 
 
-def incident_status_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """One row per incident with its latest status and type, merged by incident id."""
+def incident_status_upsert(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """One row per incident with its latest status and type, merged by incident id.
+
+    ``table`` is the folder of the table to maintain; without one, a new table
+    is built.  Each state of the message log is merged once, and must hold
+    only messages that earlier ones did not, since reports are counted.
+    """
     emergency = _clean_topic(spark, base, obs.EMERGENCY, ["deviceID", "incidentID", "type", "timestamp", "status"])
     partials = state.incident_partials(emergency)
-    table = KeyedTable(spark, work_dir(spark, "incident_status"), state.combine_incidents)
-    table.merge(partials, batch_key="full-load")
-    table.merge(partials, batch_key="full-load")
-    return state.incident_rows(table.read())
+    current = KeyedTable(spark, table or work_dir(spark, "incident_status"), state.combine_incidents)
+    current.merge(partials, batch_key=_input_key(spark, base))
+    return state.incident_rows(current.read())
 
 
 def vehicle_speed_hourly(spark: SparkSession, base: str) -> DataFrame:
@@ -103,7 +112,7 @@ def camera_enrichment(spark: SparkSession, base: str) -> DataFrame:
         "active",
         F.lit(True).alias("known"),
     )
-    joined = traffic.join(broadcast_if_bounded(cams), "cameraID", "left")
+    joined = traffic.join(cams, "cameraID", "left")
     return joined.select(
         "partition", "offset", "id", "cameraID", F.coalesce("known", F.lit(False)).alias("known"),
         "road_name", "camera_lat", "camera_lon", "active",
@@ -125,7 +134,7 @@ def vehicle_registry_check(spark: SparkSession, base: str) -> DataFrame:
         F.col("model_year").alias("reg_year"),
         F.lit(True).alias("in_registry"),
     )
-    j = combos.join(broadcast_if_bounded(reg), "deviceID", "left")
+    j = combos.join(reg, "deviceID", "left")
     mismatch = (
         F.coalesce(F.lower(F.trim("make")) != F.lower(F.trim("reg_make")), F.lit(False))
         | F.coalesce(F.col("model") != F.col("reg_model"), F.lit(False))
@@ -309,4 +318,4 @@ def camera_passes_per_hour(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("passes"), F.countDistinct("deviceID").alias("devices")
     )
     cams = tables.cameras(spark, base).select(F.col("camera_id").alias("cameraID"), "road_name")
-    return counts.join(broadcast_if_bounded(cams), "cameraID").select("cameraID", "road_name", "hour", "passes", "devices")
+    return counts.join(cams, "cameraID").select("cameraID", "road_name", "hour", "passes", "devices")

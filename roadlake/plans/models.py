@@ -12,7 +12,7 @@ from roadlake.functions.payload import is_incident, location_pair
 from roadlake.operators import ml
 from roadlake.operators.observations import EMERGENCY, WEATHER
 from roadlake.plans.feeds import clean_records
-from roadlake.session import shared_root, work_dir
+from roadlake.session import materialize, shared_root, work_dir
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +45,7 @@ def weather_condition_classifier(spark: SparkSession, base: str, split_at: str =
         & F.col("precipitation").isNotNull()
         & F.col("windSpeed").isNotNull()
     ).select("id", *cols)
+    w = materialize(w)
     cut = F.to_timestamp(F.lit(split_at))
     train = w.where(F.col("timestamp") < cut)
     test = w.where(F.col("timestamp") >= cut)

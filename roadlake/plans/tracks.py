@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from roadlake.catalog import standard_feeds
 from roadlake.operators import tracks as tr
-from roadlake.operators.joins import bounded_rows
 from roadlake.operators.produce import encode_records, split_observations
-from roadlake.operators.spatial import nearest_on_grid
-from roadlake.session import shared_root, use_utc, work_dir
+from roadlake.operators.spatial import nearest_points
+from roadlake.session import materialize, use_utc, work_dir
 from roadlake.sources import tables
 from roadlake.sources.topics import TopicLog, publish, read_topics_batch
 
@@ -94,31 +93,11 @@ def trip_distance(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# Largest camera registry shipped with every task; larger ones are searched on a grid.
-MAX_SHIPPED_CAMERAS = 50_000
-
-
-def nearest_camera(spark: SparkSession, base: str, max_cameras: int = MAX_SHIPPED_CAMERAS) -> DataFrame:
-    """For each kept step, the nearest active camera and its distance in metres.
-
-    A registry proven to hold at most ``max_cameras`` active cameras is
-    shipped with the tasks, and every step is scored against it in vectorized
-    batches without a join.  A larger registry is searched exactly on a
-    spatial grid instead.
-    """
+def nearest_camera(spark: SparkSession, base: str) -> DataFrame:
+    """For each kept step, the nearest active camera and its distance in metres."""
     active = tables.cameras(spark, base).where(F.col("active")).select("camera_id", "latitude", "longitude")
-    steps = kept_steps(spark, base)
-    if not bounded_rows(active, max_cameras):
-        shared_root(spark)
-        found = nearest_on_grid(steps.select("step_id", "latitude", "longitude"), "step_id", active, "camera_id", tr.EARTH_RADIUS_M)
-        return steps.select("step_id").join(found, "step_id", "left").select(
-            "step_id", "camera_id", F.col("distance").alias("distance_m")
-        )
-    points = [(r["camera_id"], r["latitude"], r["longitude"]) for r in active.collect()]
-    best = tr.nearest_point(F.col("latitude"), F.col("longitude"), points, tr.EARTH_RADIUS_M)
-    return steps.select("step_id", best.alias("b")).select(
-        "step_id", F.col("b.id").alias("camera_id"), F.col("b.d").alias("distance_m")
-    )
+    steps = materialize(kept_steps(spark, base).select("step_id", "latitude", "longitude"))
+    return nearest_points(steps, "step_id", active, "camera_id", tr.EARTH_RADIUS_M).withColumnRenamed("distance", "distance_m")
 
 
 def trip_route_deviation(spark: SparkSession, base: str) -> DataFrame:

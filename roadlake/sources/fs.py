@@ -8,6 +8,8 @@ tiny marker files go through the Spark driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -53,25 +55,21 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file so that readers see either the old or the new content.
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that appears complete or not at all; an existing file is never replaced.
 
-    The text goes to a hidden sibling first and is renamed over the target,
-    which is atomic on HDFS and local file systems; on object stores a single
-    PUT of the final object is atomic as well.
+    The text goes to a hidden sibling first and is renamed to its name.
     """
     fs, p = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + ".tmp")
-    out = fs.create(tmp, True)
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex[:8]}")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
-        raise IOError(f"could not publish {path}")
+    if fs.exists(p) or not fs.rename(tmp, p):
+        fs.delete(tmp, False)
+        raise FileExistsError(f"another writer has published {path}")
 
 
 def mkdirs(spark: SparkSession, path: str) -> None:

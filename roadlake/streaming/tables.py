@@ -1,12 +1,13 @@
 """Datasets that are replaced as a whole, with an atomic swap for readers.
 
 A ``VersionedDataset`` keeps each version in its own folder
-(``<root>/v=<n>-<attempt>``) and a small pointer file naming the current one.
-A writer fills a new folder completely and then swaps the pointer, so a
-reader sees either the old or the new version, never a mix; a writer that
-dies half way leaves only an unreferenced folder, and the next attempt
-writes to a folder of its own.  The pointer also records
-which micro-batches have been merged, which makes replayed batches harmless.
+(``<root>/v=<n>-<attempt>``) and a small pointer file per version
+(``<root>/_versions/<n>.json``).  A writer fills a new folder completely and
+then adds the next pointer; no pointer is ever changed or removed, and the
+highest one is current.  A reader therefore sees either the old or the new
+version, at every moment, and a writer that dies half way leaves only a folder
+that no pointer names.  The pointer also records the latest batches that have
+been merged, which makes replayed batches harmless.
 
 ``KeyedTable`` builds merge-by-key (upsert) tables on top of it.
 """
@@ -21,7 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlake.sources import fs
 
-POINTER = "_current.json"
+POINTERS = "_versions"
+
+# How many of the latest batches a pointer remembers; older ones must not be replayed.
+KEPT_BATCHES = 1000
 
 
 class VersionedDataset:
@@ -30,8 +34,10 @@ class VersionedDataset:
         self.root = root.rstrip("/")
 
     def _state(self) -> dict:
-        text = fs.read_text(self.spark, f"{self.root}/{POINTER}")
-        return json.loads(text) if text else {"version": 0, "batches": []}
+        names = [n for n in fs.list_names(self.spark, f"{self.root}/{POINTERS}") if n.endswith(".json") and not n.startswith(".")]
+        if not names:
+            return {"version": 0, "batches": []}
+        return json.loads(fs.read_text(self.spark, f"{self.root}/{POINTERS}/{max(names)}"))
 
     @property
     def version(self) -> int:
@@ -65,8 +71,8 @@ class VersionedDataset:
         batches = list(state.get("batches", []))
         if batch_key is not None:
             batches.append(batch_key)
-        pointer = {"version": nxt, "path": path, "batches": batches}
-        fs.write_text_atomic(self.spark, f"{self.root}/{POINTER}", json.dumps(pointer))
+        pointer = {"version": nxt, "path": path, "batches": batches[-KEPT_BATCHES:]}
+        fs.publish_text(self.spark, f"{self.root}/{POINTERS}/{nxt:012d}.json", json.dumps(pointer))
         return path
 
 

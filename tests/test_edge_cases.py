@@ -198,3 +198,64 @@ def test_conflicting_column_types_across_topics(spark):
     assert dict(out.dtypes)["speed"] == "string" and dict(out.dtypes)["note"] == "int"
     got = {r["id"]: (r["speed"], r["note"]) for r in out.collect()}
     assert got == {"1": ("1.5", None), "2": ("fast", 3), "3": (None, None), "4": ("2", None)}
+
+
+def test_readers_always_find_a_version_during_swaps(spark):
+    import threading
+
+    from roadlake.streaming.tables import VersionedDataset
+
+    ds = VersionedDataset(spark, work_dir(spark, "swaps"))
+    ds.commit(spark.createDataFrame([(0,)], "x int"))
+    seen, stop = [], threading.Event()
+
+    def poll():
+        while not stop.is_set():
+            seen.append(ds.version)
+
+    reader = threading.Thread(target=poll)
+    reader.start()
+    for i in range(1, 12):
+        ds.commit(spark.createDataFrame([(i,)], "x int"))
+    stop.set()
+    reader.join()
+    assert seen and min(seen) >= 1 and seen == sorted(seen)
+    assert [r["x"] for r in ds.read().collect()] == [11]
+
+
+def test_each_payload_is_parsed_once(spark, sf):
+    from roadlake.plans import analytics, feeds, quality
+
+    parses = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("from_json(")
+    assert parses(feeds.record_dedup(spark, sf)) == 1
+    assert parses(analytics.vehicle_speed_hourly(spark, sf)) == 1
+    assert parses(quality.field_type_mismatch_report(spark, sf)) == 2
+
+
+def test_payload_problems(spark):
+    from roadlake.functions.payload import payload_problem
+
+    # made-up payloads, some deliberately broken
+    cases = {'{"id":"a"}': None, '{"id":"a"} junk': "invalid_json", '{"a":1,"a":2}': None, "[1]": "not_object", "": "empty", "nope": "invalid_json", '{"a":1},{"a":2}': "invalid_json", "7": "not_object"}
+    df = spark.createDataFrame([(x,) for x in cases], "t string")
+    assert {r["t"]: r["p"] for r in df.select("t", payload_problem("t").alias("p")).collect()} == cases
+
+
+def test_dominant_trip_and_device_without_broadcasts(spark):
+    from roadlake.operators.tracks import rebuild_tracks
+
+    # made-up steps, nearly all of one trip
+    steps = spark.range(20_000).selectExpr(
+        "id AS step_id", "if(id % 100 = 0, id, 1) AS trip_id", "int(id) AS seq", "1 AS gap_s", "1 AS dlat_e6", "0 AS dlon_e6"
+    )
+    trips = spark.range(20_000).selectExpr(
+        "id AS trip_id", "'d' AS device_id", "timestamp'2026-03-01 00:00:00' AS start_ts", "0L AS origin_lat_e6", "0L AS origin_lon_e6", "9L AS dest_lat_e6", "9L AS dest_lon_e6"
+    )
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = rebuild_tracks(steps, trips, chunk=1000)
+        assert rows.count() == 20_000
+        assert rows.where("trip_id = 1").agg(F.max("lat_e6")).first()[0] == 19_800
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

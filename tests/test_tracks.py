@@ -77,9 +77,8 @@ def test_trip_distance(spark, base, ref):
     assert_keyed_equal(got, exp, "trip_id", tol=1e-7)
 
 
-@pytest.mark.parametrize("max_cameras", [50_000, 0])
-def test_nearest_camera(spark, base, ref, max_cameras):
-    got = spark_rows(tracks.nearest_camera(spark, base, max_cameras=max_cameras))
+def test_nearest_camera(spark, base, ref):
+    got = spark_rows(tracks.nearest_camera(spark, base))
     cams = brute.read(base, "cameras")
     cams = cams[cams.active].sort_values("camera_id")
     exp = []
@@ -190,23 +189,29 @@ def brute_trips(spark, base):
     return spark.read.parquet(f"{base}/trips.parquet")
 
 
-def test_nearest_point_in_small_blocks(spark, monkeypatch):
+def test_nearest_points_anywhere_on_the_sphere(spark):
     import random
 
-    monkeypatch.setattr(tr, "ROW_BLOCK", 3)
-    monkeypatch.setattr(tr, "POINT_BLOCK", 5)
+    from roadlake.operators.spatial import nearest_points
+
     rng = random.Random(3)
-    # made-up points and positions for the test
-    pts = [(f"C{i:03d}", 21 + rng.random(), 79 + rng.random()) for i in range(23)]
-    rows = [(i, 21 + rng.random(), 79 + rng.random()) for i in range(50)] + [(99, None, 79.0)]
-    df = spark.createDataFrame(rows, "k int, lat double, lon double")
-    from pyspark.sql import functions as F
-
-    got = {r["k"]: r["b"] for r in df.select("k", tr.nearest_point(F.col("lat"), F.col("lon"), pts, 6371008.8).alias("b")).collect()}
-    assert got[99] is None
-    for k, la, lo in rows[:-1]:
-        d, pid = min((brute.haversine(la, lo, pa, po, 6371008.8), p) for p, pa, po in pts)
-        assert got[k]["id"] == pid and abs(got[k]["d"] - d) < 1e-6
+    # made-up points and positions: one city, both sides of the 180th meridian, the poles and far away
+    around = [(21.0, 79.0), (10.0, 180.0), (-45.0, -180.0), (89.9, 10.0), (-90.0, 0.0)]
+    near = lambda spread: (lambda la, lo: (max(-90.0, min(90.0, la + spread * (rng.random() - 0.5))), (lo + spread * (rng.random() - 0.5) + 180) % 360 - 180))(*rng.choice(around))
+    pts = [(f"C{i:03d}", *near(1.0)) for i in range(60)] + [("C900", 10.0, -179.99), ("C901", 10.0, 179.94), ("C001x", 10.0, -179.99)]
+    rows = [(i, *near(1.5)) for i in range(80)] + [(i, rng.uniform(-90, 90), rng.uniform(-180, 180)) for i in range(80, 160)]
+    rows += [(900, 10.0, 179.99), (901, None, 79.0), (902, 90.0, 180.0), (903, 10.0, -180.0)]
+    df = spark.createDataFrame(rows, "k int, latitude double, longitude double")
+    points = spark.createDataFrame(pts, "pid string, latitude double, longitude double")
+    got = {r["k"]: r for r in nearest_points(df, "k", points, "pid", 6371008.8).collect()}
+    assert len(got) == len(rows) and got[901]["pid"] is None
+    for k, la, lo in rows:
+        if la is not None:
+            d, pid = min((brute.haversine(la, lo, pa, po, 6371008.8), p) for p, pa, po in pts)
+            assert abs(got[k]["distance"] - d) < 1e-3, (k, la, lo, pid, got[k])
+    assert got[900]["pid"] == "C001x"
+    none = nearest_points(df, "k", points.limit(0), "pid", 6371008.8).collect()
+    assert len(none) == len(rows) and all(r["pid"] is None for r in none)
 
 
 def _cross_track(lat, lon, lat1, lon1, lat2, lon2, r=6371008.8):
