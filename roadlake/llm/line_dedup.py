@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadlake.llm.common import map_batches
+from roadlake.llm.common import map_batches, stored
 
 BLANKS = b" \t\n\v\f\r"
 
@@ -61,11 +61,9 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20)
     columns named ``n_lines`` or ``n_dropped`` are replaced.
     """
     keys = _line_keys(docs, min_chars)
-    repeated = (
-        keys.groupBy("h1", "h2")
-        .agg(F.count_distinct("doc_id").alias("holders"), F.max("doc_id").alias("keeper"))
-        .where(F.col("holders") >= min_docs)
-    )
+    holders = keys.groupBy("h1", "h2").agg(F.count_distinct("doc_id").alias("holders"), F.max("doc_id").alias("keeper"))
+    # read back from files, so that the join below is free to split a very common line's partition
+    repeated = stored(holders.where(F.col("holders") >= min_docs).drop("holders"), "repeated-lines")
     drops = (
         keys.join(repeated, ["h1", "h2"])
         .where("doc_id <> keeper")

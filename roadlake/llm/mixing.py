@@ -77,14 +77,16 @@ def _knapsack(items: Iterable[tuple[int, int]], budget: int) -> dict[int, int]:
 def fit_budget(histogram: dict[int, int], budget: int, seed: int = 0, window: int = 1 << 16) -> dict[int, int]:
     """How many documents of each length fill ``budget`` words, given their number per length.
 
-    Every length first gives its even share, rounded down; then lengths in
-    seeded order give one more until ``window`` words are left, which the
-    knapsack fits.  The result never exceeds the budget.
+    The last ``window`` words are left to the knapsack, which finds their best
+    fit.  For the words before them every length gives its even share, rounded
+    down, and lengths in seeded order give one more.  The result never exceeds
+    the budget.
     """
     total = sum(length * count for length, count in histogram.items())
     if not total or budget <= 0:
         return {}
-    picks = {length: min(count, count * budget // total) for length, count in histogram.items()}
+    even = max(0, budget - window)
+    picks = {length: min(count, count * even // total) for length, count in histogram.items()}
     left = budget - sum(length * n for length, n in picks.items())
     order = sorted(histogram)
     random.Random(seed).shuffle(order)
