@@ -111,7 +111,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, docs_per_label: int =
 
     About ``docs_per_label`` documents of each label, chosen by hash, come to
     the driver, long ones with ``most_chars`` characters.  None unless both
-    labels occur.  A document with both labels counts as bad.
+    labels occur.  A document with both labels counts as bad; of rows that share
+    a ``doc_id`` the smallest text counts.
     """
     known = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     counts = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
@@ -120,8 +121,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, docs_per_label: int =
     rates = {q: min(1.0, docs_per_label / n) for q, n in counts.items()}
     place = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
     chosen = known.where(place < F.when(F.col("quality") == 1, rates[1]).otherwise(rates[0]))
-    texts = docs.where("text IS NOT NULL").select("doc_id", F.substring("text", 1, most_chars).alias("text"))
-    rows = sorted((r["doc_id"], r["text"], r["quality"]) for r in texts.join(chosen, "doc_id").collect())
+    # the chosen labels are few at any size of the corpus: they go to the texts, which stay where they are read
+    texts = docs.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "quality").agg(F.min(F.substring("text", 1, most_chars)).alias("text"))
+    rows = sorted((r["doc_id"], r["text"], r["quality"]) for r in texts.collect())
     good, bad = ([text for _, text, q in rows if q == label] for label in (1, 0))
     return train(good, bad, (rates[1], rates[0])) if good and bad else None
 
