@@ -26,17 +26,45 @@ def payload_text(value="value") -> Column:
     return F.make_valid_utf8(as_column(value).cast("string"))
 
 
+def _instant(value: Column) -> Column:
+    """A JSON value as a timestamp: text with a date, or a number of epoch seconds; anything else is NULL.
+
+    Text without a date is refused, since it would be read as a time of the current day.
+    """
+    text = F.try_variant_get(value, "$", "string")
+    return F.when(~text.rlike(r"^\s*(T|\d{1,2}:)"), F.try_variant_get(value, "$", "timestamp"))
+
+
 def decode_json(text, schema: T.StructType, options: dict | None = None) -> Column:
     """Parse JSON text into a struct under a declared schema, permissively.
 
-    NULL or blank text gives NULL; text that is not one JSON object gives a
-    struct of NULLs; a field whose value does not fit its type is NULL on its
-    own; extra keys are ignored and keys match case-sensitively.  Numbers and
-    arrays read into string fields keep their compact JSON text.  Zoneless
-    timestamps are read in the session zone (UTC in every job), zoned ones are
-    converted, and a JSON integer is epoch seconds.
+    NULL or blank text gives NULL; text that is not one JSON object, or has
+    something after it, gives a struct of NULLs; a field whose value does not
+    fit its type is NULL on its own; extra keys are ignored and keys match
+    case-sensitively.  Numbers and arrays read into string fields keep their
+    compact JSON text.  Zoneless timestamps are read in the session zone (UTC
+    in every job), zoned ones are converted, and a JSON number is epoch
+    seconds, with its fraction.
+
+    With ``options`` the text is read by Spark's JSON reader under its own
+    rules, as its corrupt-record column needs.
     """
-    return F.from_json(as_column(text), schema, {"allowSingleQuotes": "false", **(options or {})})
+    t = as_column(text)
+    strict = {"allowSingleQuotes": "false"}
+    if options:
+        return F.from_json(t, schema, strict | options)
+    is_time = {f.name: isinstance(f.dataType, T.TimestampType) for f in schema}
+    read_as = T.StructType([T.StructField(f.name, T.VariantType() if is_time[f.name] else f.dataType) for f in schema])
+    nothing = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
+    def only(found: Column) -> Column:
+        record = F.get(found, 0)
+        fields = [(_instant(record[c]) if time else record[c]).alias(c) for c, time in is_time.items()]
+        return F.when(F.size(found) == 1, F.struct(*fields)).when(found.isNull() | (F.size(found) > 1), nothing)
+
+    # read as the elements of an array, so that text after the object shows; the lambda keeps it to one parse
+    found = F.from_json(F.concat(F.lit("["), t, F.lit("]")), T.ArrayType(read_as), strict)
+    return F.when(t.isNotNull(), F.get(F.transform(F.array(found), only), 0))
 
 
 def payload_problem(text) -> Column:

@@ -37,11 +37,11 @@ def declared_columns_map(feeds: dict[str, Feed]):
 
 def schema_drift(messages: DataFrame, feeds: dict[str, Feed]) -> DataFrame:
     """Per topic and key: objects carrying an undeclared key, or lacking a declared one."""
-    # json_object_keys is NULL unless the text is one JSON object, so the key
-    # listing doubles as the object test: one parse per payload
-    text = payload_text("value")
-    objs = messages.where(F.col("topic").isin(sorted(feeds))).select("topic", F.json_object_keys(text).alias("k"))
-    objs = objs.where(F.col("k").isNotNull())
+    # read as the elements of an array, like every decoder, so that text after the object shows;
+    # explode keeps the filter below from running the parse a second time
+    found = F.from_json(F.concat(F.lit("["), payload_text("value"), F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    objs = messages.where(F.col("topic").isin(sorted(feeds))).select("topic", F.explode(F.array(found)).alias("found"))
+    objs = objs.where(F.size("found") == 1).select("topic", F.map_keys(F.get("found", F.lit(0))).alias("k")).where(F.col("k").isNotNull())
     declared = declared_columns_map(feeds)[F.col("topic")]
     keys = F.array_distinct(F.col("k"))
     drift = objs.select(
@@ -69,20 +69,17 @@ def type_mismatches(messages: DataFrame, feeds: dict[str, Feed], catalog: DataFr
     """
     groups = type_groups(feeds)
     names = sorted({c for f in feeds.values() for c in f.columns})
-    # Every JSON value reads into a string field, so the text decode flags a
-    # corrupt record only when the payload is not one JSON object.
-    as_text = T.StructType(
-        [T.StructField(c, T.StringType(), True) for c in names] + [T.StructField("_corrupt", T.StringType(), True)]
-    )
+    # every JSON value reads into a string field; what is not an object has no field and counts nowhere
+    as_text = T.StructType([T.StructField(c, T.StringType(), True) for c in names])
     text = payload_text("value")
     group_of = {t: i for i, members in enumerate(groups) for t in members}
     decoded = F.struct(
         *[decode_json(text, union_schema({t: feeds[t] for t in members})).alias(f"typed{i}") for i, members in enumerate(groups)],
-        decode_json(text, as_text, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}).alias("raw"),
+        decode_json(text, as_text).alias("raw"),
     )
     # explode keeps the filter below from running the parse a second time
     objs = messages.where(F.col("topic").isin(sorted(feeds))).select("topic", F.explode(F.array(decoded)).alias("d")).select("topic", "d.*")
-    objs = objs.where(F.col("raw").isNotNull() & F.col("raw._corrupt").isNull())
+    objs = objs.where(F.col("raw").isNotNull())
     # one (column, present, mismatched) entry per declared column of the
     # object's own topic, then a small two-sum aggregation per column
     checks = None

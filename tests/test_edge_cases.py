@@ -232,9 +232,7 @@ def test_each_payload_is_parsed_once(spark, sf):
     assert parses(quality.field_type_mismatch_report(spark, sf)) == 2
 
 
-def test_payload_problems(spark):
-    from roadlake.functions.payload import payload_problem
-
+def test_text_after_an_object_is_a_problem(spark):
     # made-up payloads, some deliberately broken
     cases = {'{"id":"a"}': None, '{"id":"a"} junk': "invalid_json", '{"a":1,"a":2}': None, "[1]": "not_object", "": "empty", "nope": "invalid_json", '{"a":1},{"a":2}': "invalid_json", "7": "not_object"}
     df = spark.createDataFrame([(x,) for x in cases], "t string")
@@ -259,3 +257,32 @@ def test_dominant_trip_and_device_without_broadcasts(spark):
         assert rows.where("trip_id = 1").agg(F.max("lat_e6")).first()[0] == 19_800
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_decoders_agree_on_what_an_object_is(spark):
+    """One object and nothing after it; times need a date; epoch seconds keep their fraction."""
+    # made-up payloads, some deliberately broken
+    from roadlake.operators.quality import schema_drift, type_mismatches
+
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("timestamp", T.TimestampType())])
+    none = (None, None)
+    cases = {
+        '{"id":"a"} junk': none,
+        '{"id":"a"},{"id":"b"}': none,
+        "{'id':'a'}": none,
+        "null": none,
+        '{"id":"a","id":"b"}': ("b", None),
+        '{"id":"a","timestamp":"T10:00"}': ("a", None),
+        '{"id":"a","timestamp":"10:00"}': ("a", None),
+        '{"id":"a","timestamp":"1772841600"}': ("a", None),
+        '{"id":"a","timestamp":1772841600.25}': ("a", "2026-03-07 00:00:00.25"),
+        '{"id":"a","timestamp":"2026-03-07T05:30:00+05:30"}': ("a", "2026-03-07 00:00:00"),
+    }
+    df = spark.createDataFrame([("t", x.encode()) for x in cases], "topic string, value binary")
+    decoded = df.select(payload_text("value").alias("x"), decode_json(payload_text("value"), schema).alias("d"))
+    assert {r["x"]: (r["id"], r["time"]) for r in decoded.selectExpr("x", "d.id", "string(d.timestamp) AS time").collect()} == cases
+    feeds = {"t": Feed("t", "test", schema)}
+    drift = {tuple(r) for r in schema_drift(df, feeds).collect()}
+    assert drift == {("t", "timestamp", "missing", 1)}
+    catalog = spark.createDataFrame([("t", "id"), ("t", "timestamp")], "topic string, column_name string")
+    assert {tuple(r) for r in type_mismatches(df, feeds, catalog).collect()} == {("t", "id", 6, 0), ("t", "timestamp", 5, 3)}
