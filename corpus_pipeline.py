@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.llm.common import stored
@@ -22,12 +22,26 @@ from roadlake.llm.quality import fit_quality_model, score_quality
 from roadlake.llm.simhash import near_duplicates
 from roadlake.sources.tables import read_table
 
+def _row_key() -> Column:
+    """Tells rows apart that have no id or share one, by their text; rows with an id come first, in its order."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+
+
+def _as_one(columns: list[str]) -> Column:
+    """``columns`` as one column, its fields named by position, so that no name can clash."""
+    return F.struct(F.lit(0).alias("own"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(columns)])
+
+
+def _apart(carried: str, columns: list[str]) -> dict[str, Column]:
+    """The columns that ``_as_one`` put together, by name."""
+    return {c: F.col(carried).getField(f"c{i}").alias(c) for i, c in enumerate(columns)}
+
 
 def _beside(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``operator`` to ``doc_id`` and ``text``, with all other columns carried as one, so that no name can clash."""
-    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
-    slim = docs.select("doc_id", "text", F.struct(F.lit(0).alias("__row"), *[F.col(f"`{c}`") for c in rest]).alias("__rest"))
-    return operator(slim).select(*[F.col("__rest").getField(c).alias(c) if c in rest else c for c in docs.columns])
+    """Apply ``operator`` to ``doc_id`` and ``text``, with all other columns carried along."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    back = _apart("others", others)
+    return operator(docs.select("doc_id", "text", _as_one(others).alias("others"))).select(*[back.get(c, c) for c in docs.columns])
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -42,16 +56,19 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> D
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates; rows without an id are dropped."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """The document with the smallest id of every group of near duplicates; one without an id stays only if none has one."""
+    found = near_duplicates(docs.select(_row_key().alias("doc_id"), "text"))
+    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    rows = docs.select(_row_key().alias("key"), _as_one(docs.columns).alias("doc"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select(*_apart("doc", docs.columns).values())
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """The documents that the mix takes, each as often as it takes them."""
-    copies = mix(docs).groupBy("doc_id").agg(F.max("copies").alias("__copies")).where("__copies > 0").withColumnRenamed("doc_id", "__doc_id")
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("__doc_id")))
-    return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(docs.columns)
+    mixed = mix(docs.select(_row_key().alias("doc_id"), "text", "source"))
+    copies = mixed.groupBy(F.col("doc_id").alias("key")).agg(F.max("copies").alias("copies")).where("copies > 0")
+    rows = docs.select(_row_key().alias("key"), _as_one(docs.columns).alias("doc")).join(copies, "key")
+    return rows.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select(*_apart("doc", docs.columns).values())
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
