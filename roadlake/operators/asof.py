@@ -16,8 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlake.session import materialize
-
 UNBOUNDED = Window.unboundedPreceding
 
 
@@ -37,16 +35,15 @@ def asof_join(
     The match is the right row with the same ``key`` and the greatest ``time``
     not after the left row's and at most ``tolerance_s`` seconds before it;
     ties go to the smaller ``right_id``.  Unmatched left rows get NULLs.
-    ``bucket_s`` is the width of the time buckets of the scan.
+    ``bucket_s`` is the width of the time buckets of the scan.  Both inputs are
+    read twice, so costly ones should be written first.
     """
     bucket = F.floor(F.unix_micros(F.col(time)) / F.lit(bucket_s * 1_000_000))
     payload = F.struct(F.col(time).alias("t"), F.col(right_id).alias("rid"), *[F.col(v) for v in right_values])
     r = right.select(F.col(key), F.col(time), bucket.alias("_b"), payload.alias("_r"))
     l = left.select(F.col(key), F.col(time), bucket.alias("_b"), F.col(left_id).alias("_lid"))
-    rows = materialize(
-        r.select(key, time, "_b", "_r", F.lit(None).cast("string").alias("_lid"), F.lit(0).alias("_side")).unionByName(
-            l.select(key, time, "_b", F.lit(None).cast(r.schema["_r"].dataType).alias("_r"), "_lid", F.lit(1).alias("_side"))
-        )
+    rows = r.select(key, time, "_b", "_r", F.lit(None).cast("string").alias("_lid"), F.lit(0).alias("_side")).unionByName(
+        l.select(key, time, "_b", F.lit(None).cast(r.schema["_r"].dataType).alias("_r"), "_lid", F.lit(1).alias("_side"))
     )
     # latest right row of each bucket: greatest time, then smallest id
     order = F.struct((-F.unix_micros(F.col("_r.t"))).alias("neg_t"), F.col("_r.rid").alias("rid"), F.col("_r").alias("r"))

@@ -76,14 +76,11 @@ def trip_distance(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     trips = tables.trips(spark, base)
     kept = tr.until_arrival(tr.rebuild_tracks(tables.trip_steps(spark, base), trips))
-    legs = kept.where(F.col("lat_e6").isNotNull() & F.col("lon_e6").isNotNull())
-    per_trip = (
-        legs.select("trip_id", tr.step_length_km(legs).alias("km"))
-        .groupBy("trip_id")
-        .agg(F.sum("km").alias("distance_km"))
+    located = F.col("lat_e6").isNotNull() & F.col("lon_e6").isNotNull()
+    per_trip = kept.groupBy("trip_id").agg(
+        F.sum(F.when(located, tr.step_length_km(kept))).alias("distance_km"), F.max("event_ts").alias("last_ts")
     )
-    last = kept.groupBy("trip_id").agg(F.max("event_ts").alias("last_ts"))
-    out = trips.select("trip_id", "start_ts").join(per_trip, "trip_id", "left").join(last, "trip_id", "left")
+    out = trips.select("trip_id", "start_ts").join(per_trip, "trip_id", "left")
     hours = (F.unix_micros("last_ts") - F.unix_micros("start_ts")) / F.lit(3_600_000_000.0)
     dist = F.coalesce("distance_km", F.lit(0.0))
     return out.select(

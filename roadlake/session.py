@@ -56,11 +56,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+    """Write ``df`` once as Parquet in the shared folder and continue from the written copy.
 
     Used where a plan reads the same input more than once: the input is
-    computed once, and a lost executor costs a re-read of the written copy,
-    not a replay of the whole lineage.
+    computed once, each reader fetches only the columns it needs, and a lost
+    executor costs a re-read of the written copy, not a replay of the whole
+    lineage.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
