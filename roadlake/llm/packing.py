@@ -1,10 +1,10 @@
 """Packing of documents into training sequences, related documents together.
 
 A document first fills whole sequences of its own.  What remains of it is
-packed with its lexical neighbours: pieces are dealt into shards, each shard
-builds a BM25 inverted index over the token ids of its pieces, and a piece that
-starts a sequence retrieves unused neighbours, best first, until the sequence
-is full.  The last neighbour is cut to fit and its rest starts the next
+packed with its lexical neighbours: pieces that share heavy terms are gathered
+in one shard, each shard builds a BM25 inverted index over the token ids of its
+pieces, and a piece that starts a sequence retrieves unused neighbours, best
+first, until the sequence is full.  The last neighbour is cut to fit and its rest starts the next
 sequence.  Term statistics cover the pieces of all shards.
 
 What is left at a shard's end goes into sequences whose lengths are powers of
@@ -22,12 +22,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadlake.llm.clusters import WIDTH, Node, direction, learn_clusters
 from roadlake.llm.common import map_batches, stored
 from roadlake.llm.encoding import checksum, default_tokenizer, encoder
 
 K1, B = 1.2, 0.75
 
 
+def bm25(idf: np.ndarray, counts: np.ndarray, lengths: np.ndarray | int, mean_length: float) -> np.ndarray:
+    """The weight of terms that occur ``counts`` times in pieces of these lengths."""
+    return idf * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / mean_length))
+
+
 class ShardIndex:
     """BM25 over the pieces of one shard: each term's postings, heaviest terms per piece."""
 
@@ -36,7 +42,7 @@ class ShardIndex:
         owners = np.repeat(np.arange(n), lengths)
         pairs, counts = np.unique(np.concatenate(pieces).astype(np.int64) * n + owners, return_counts=True)
         terms, self.docs = pairs // n, pairs % n
-        self.weights = idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[self.docs] / mean_length))
+        self.weights = bm25(idf[terms], counts, lengths[self.docs], mean_length)
         self.first = np.searchsorted(terms, np.arange(len(idf) + 1))
         by_doc = np.lexsort((-self.weights, self.docs))
         ends = np.searchsorted(self.docs[by_doc], np.arange(n + 1))
@@ -139,6 +145,33 @@ def _term_counts(pieces: DataFrame, dtype: np.dtype, size: int) -> np.ndarray:
     return holders
 
 
+def _gathered(rows: DataFrame, total: int, shard_docs: int, idf: np.ndarray, mean_length: float, dtype: np.dtype) -> DataFrame:
+    """``rows`` with the column ``shard``: pieces with the same heavy terms share one of about ``shard_docs`` rows or fewer.
+
+    The shards are learned from 16 rows for each, and 20,000 at least.
+    """
+
+    def directions(batch: pa.RecordBatch) -> np.ndarray:
+        vectors = np.zeros((len(batch), WIDTH), np.float32)
+        for i, rest in enumerate(batch["rest"]):
+            ids = np.frombuffer(rest.as_buffer(), dtype)
+            terms, counts = np.unique(ids, return_counts=True)
+            vectors[i] = direction(terms, bm25(idf[terms], counts, len(ids), mean_length), len(idf))
+        return vectors
+
+    rows = rows.withColumn("chance", F.xxhash64("doc_id", "place").bitwiseAND((1 << 62) - 1))
+    clusters = Node()
+    if total > shard_docs:
+        share = min(1.0, max(20_000, 16 * total / shard_docs) / total)
+        sample = rows.where(F.pmod(F.xxhash64("chance"), F.lit(1 << 30)) < int(share * (1 << 30))).select("chance", "rest")
+        found = map_batches(sample, lambda b: {"chance": b["chance"], "vector": [x.tobytes() for x in directions(b)]}, "chance bigint, vector binary").toArrow().sort_by("chance")
+        vectors = np.frombuffer(b"".join(found["vector"].to_pylist()), np.float32).reshape(-1, WIDTH)
+        clusters = learn_clusters(vectors, total / max(len(vectors), 1), shard_docs)
+    columns = [c for c in rows.columns if c != "chance"]
+    schema = T.StructType([*rows.select(columns).schema, T.StructField("shard", T.LongType())])
+    return map_batches(rows, lambda b: {c: b[c] for c in columns} | {"shard": clusters.place(directions(b), b["chance"].to_numpy())}, schema)
+
+
 def pack(docs: DataFrame, tokenizer: str | None = None, window: int = 1024, shard_docs: int = 4096) -> DataFrame:
     """One row per piece: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset.
 
@@ -158,7 +191,6 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = 1024, shar
     holders = _term_counts(rows, dtype, vocabulary)
     idf = np.log1p((size["pieces"] - holders + 0.5) / (holders + 0.5)).astype(np.float32)
     mean_length = (size["bytes"] or 1) / dtype.itemsize / max(size["pieces"], 1)
-    shards = -(-size["rows"] // shard_docs) or 1
     kind = docs.schema["doc_id"].dataType
     schema = T.StructType([T.StructField("doc_id", kind), *T.StructType.fromDDL("start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint")])
 
@@ -187,5 +219,4 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = 1024, shar
         own = table.take(pa.array(row))
         return pa.table([own["doc_id"], start, length, crc, own["doc_tokens"], sequence, offset], names=schema.names)
 
-    shard = F.pmod(F.xxhash64("doc_id", "place"), F.lit(shards)).alias("shard")
-    return rows.withColumn("shard", shard).groupBy("shard").applyInArrow(pack_shard, schema)
+    return _gathered(rows, size["rows"], shard_docs, idf, mean_length, dtype).groupBy("shard").applyInArrow(pack_shard, schema)

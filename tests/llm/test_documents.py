@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from roadlake.llm.clusters import learn_clusters
 from roadlake.llm.encoding import Encoder, default_tokenizer
 from roadlake.llm.line_dedup import drop_repeated_lines
 from roadlake.llm.mixing import fit_budget, mix, share_out
@@ -181,6 +182,27 @@ def test_packing_prefers_related_documents(spark):
     assert sum(r["kinds"] == 1 for r in found) >= len(found) - 4
 
 
+def test_packing_finds_related_documents_in_a_corpus_of_many_shards(spark):
+    rng = random.Random(5)
+    topics = [["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(40)] for _ in range(60)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choice(topics[i % 60]) for _ in range(60))) for i in range(1200)], "doc_id long, text string")
+    found = defaultdict(list)
+    for r in pack(docs, shard_docs=50).collect():
+        found[r["sequence_id"]].append(r["doc_id"] % 60)
+    assert len({i >> 32 for i in found}) >= 24
+    together = sum(max(Counter(x).values()) for x in found.values())
+    assert together > 0.8 * sum(map(len, found.values()))
+
+
+def test_copies_are_dealt_over_clusters_of_bounded_size():
+    rng = np.random.default_rng(1)
+    vectors = np.vstack([np.tile(rng.normal(size=64), (700, 1)), rng.normal(size=(300, 64))]).astype("f4")
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    sizes = Counter(learn_clusters(vectors, 1, 50).place(vectors, np.arange(1000)).tolist())
+    assert max(sizes.values()) <= 50 and len(sizes) <= 40
+    assert learn_clusters(vectors[:0], 1, 50).place(vectors[:2], np.arange(2)).tolist() == [0, 0]
+
+
 def test_mix_meets_targets(docs, rows, none):
     found = mix(docs).collect()
     assert sorted(map(tuple, found)) == sorted(map(tuple, mix(docs.repartition(5)).collect())) if all(r["source"] for r in found) else len(found) == len(rows)
