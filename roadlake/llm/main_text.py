@@ -8,13 +8,17 @@ paths above a threshold hold content.  The element that encloses the content
 nodes is then taken whole, so that headings and short paragraphs stay.
 
 Elements that a page marks as something else (navigation, forms, adverts,
-notices, comments) never take part.
+notices, comments) do not take part.  A form or a name such as "right-sidebar"
+may also belong to the wrapper around the whole page: where most of the text
+lies in such an element, or a ``main`` does, only what is marked inside it is
+left out.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -33,11 +37,14 @@ INLINE = frozenset(
 
 #: Elements that never hold main text.
 ASIDE = frozenset(
-    "aside audio button canvas datalist dialog embed fieldset footer form head iframe map menu nav noframes noscript object option script select style svg template textarea title video".split()
+    "aside audio button canvas datalist dialog embed fieldset footer head iframe map menu nav noframes noscript object option script select style svg template textarea title video".split()
 )
 
 #: Roles of elements that never hold main text.
-ASIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
+ASIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
+
+#: Elements that belong to a form's controls where they stand in one.
+CONTROLS = frozenset(["label", "legend", "output"])
 
 #: First or last words of class names and ids that mark an element as something other than main text.
 ASIDE_NAMES = frozenset(
@@ -57,13 +64,18 @@ WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 
 def _set_aside(tag: str, attrs: dict[str, str | None], in_main: int) -> bool:
-    """Whether an element is marked as something other than main text."""
+    """Whether an element never holds main text."""
     if tag in ASIDE or (tag == "header" and not in_main):
         return True
-    if "hidden" in attrs or attrs.get("aria-hidden") == "true" or (attrs.get("role") or "").lower() in ASIDE_ROLES:
-        return True
+    return "hidden" in attrs or attrs.get("aria-hidden") == "true" or (attrs.get("role") or "").lower() in ASIDE_ROLES
+
+
+def _marked(tag: str, attrs: dict[str, str | None]) -> bool:
+    """Whether an element is a form or named as something other than main text."""
     if tag in ("html", "body"):
         return False
+    if tag == "form" or (attrs.get("role") or "").lower() == "form":
+        return True
     for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split():
         words = [w.lower() for w in WORDS.findall(name)]
         if words and words[0] not in NOT_NAMES and (words[0] in ASIDE_NAMES or words[-1] in ASIDE_NAMES):
@@ -80,6 +92,10 @@ class _Page(HTMLParser):
         self.paths: dict[tuple[int, str], int] = {}
         #: By element, each after the one that encloses it: that one, the nearest article around, whether in a link.
         self.parents, self.mains, self.links = [0], [0], [False]
+        #: By element, the nearest marked one around it or itself.
+        self.marks = [0]
+        #: Marked elements that enclose a ``main``.
+        self.wrappers: set[int] = set()
         self.stack = [(0, "", 0, False)]  # element, tag, path, set aside
         self.open: Counter[str] = Counter()
         self.block = 0
@@ -95,11 +111,14 @@ class _Page(HTMLParser):
         if tag in CLOSED_BY_SIBLING:
             self._close(tag, until=CLOSED_BY_SIBLING[tag])
         parent, _, path, aside = self.stack[-1]
-        aside = aside or _set_aside(tag, dict(attrs), self.mains[parent])
+        aside = aside or _set_aside(tag, dict(attrs), self.mains[parent]) or (tag in CONTROLS and self.open["form"] > 0)
         element = len(self.parents)
+        self.marks.append(element if _marked(tag, dict(attrs)) else self.marks[parent])
         self.parents.append(parent)
         self.mains.append(element if tag in MAIN else self.mains[parent])
         self.links.append(tag == "a" or self.links[parent])
+        if tag == "main" and not aside:
+            self.wrappers.update(self.marks_around(element))
         self.stack.append((element, tag, self.paths.setdefault((path, tag), len(self.paths) + 1), aside))
         self.open[tag] += 1
 
@@ -132,6 +151,34 @@ class _Page(HTMLParser):
         """Skip ``<![...]>`` like a comment, whatever it holds."""
         return self.parse_bogus_comment(i)
 
+    def marks_around(self, element: int) -> Iterator[int]:
+        """The marked elements around ``element`` and itself if marked, from the inside out."""
+        mark = self.marks[element]
+        while mark:
+            yield mark
+            mark = self.marks[self.parents[mark]]
+
+    def drop_marked(self) -> None:
+        """Drop the text in marked elements, except those around a ``main`` or around most of the text.
+
+        Text counts for the nearest mark around it, so that a list of comments,
+        each marked as one, does not outweigh the article; nor does a list of
+        short articles in a marked element.  Links do not count.
+        """
+        if not any(self.marks):
+            return
+        sizes: Counter[tuple[int, int]] = Counter()
+        for text, _, element, _ in self.nodes:
+            if not self.links[element]:
+                mark = self.marks[element] if self.marks[element] not in self.wrappers else 0
+                sizes[mark, self.mains[element] if mark else 0] += len(text.strip())
+        mark = max(sizes, key=lambda x: (sizes[x], -x[0]), default=(0, 0))[0]
+        wrappers = self.wrappers.union(self.marks_around(mark) if mark else ())
+        dropped = [False]
+        for element in range(1, len(self.parents)):
+            dropped.append(dropped[self.parents[element]] or (self.marks[element] == element and element not in wrappers))
+        self.nodes = [x for x in self.nodes if not dropped[x[2]]]
+
     def within(self, amounts: dict[int, int]) -> list[int]:
         """By element, the sum of the amounts of all elements in it."""
         sums = [amounts.get(i, 0) for i in range(len(self.parents))]
@@ -190,6 +237,7 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html or "")
     page.close()
+    page.drop_marked()
     visible = [(text.strip(), path, element) for text, path, element, _ in page.nodes if text.strip()]
     if not visible:
         return ""

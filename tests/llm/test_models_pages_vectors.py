@@ -28,6 +28,23 @@ def test_main_text_of_a_page(around):
     assert main_text(PAGE.format(around.format(BODY))) == TEXT
 
 
+@pytest.mark.parametrize("content", ["<article>{}</article>", "<main>{}</main>", '<div id="content">{}</div>'])
+@pytest.mark.parametrize("wrapper", ['<div class="layout-right-sidebar">{}</div>', '<div class="content-no-sidebar">{}</div>', '<form id="aspnetForm">{}</form>', '<div class="page-banner"><form>{}</form></div>'])
+def test_wrappers_with_misleading_names_keep_the_article(wrapper, content):
+    body = BODY.replace("<form><label>Name</label><input></form>", "<label>Name</label><input><button>Send</button>" if "<form" in wrapper else "")
+    around = PAGE.replace("<header>", wrapper.split("{}")[0] + "<header>").replace("</footer>", "</footer>" + wrapper.split("{}")[1])
+    assert main_text(around.format(content.format(body))) == TEXT
+    assert main_text(PAGE.format(wrapper.format(content.format(body)))) == TEXT
+
+
+def test_marked_lists_longer_than_the_article_stay_out():
+    article = "<p>A short article, with a point. It ends here, after two sentences.</p>"
+    comments = '<div id="comments">' + '<div class="comment"><p>I agree, mostly. But not, I fear, with all.</p></div>' * 20 + "</div>"
+    related = '<div class="related">' + "<article><p>Another story, in short.</p></article>" * 20 + "</div>"
+    for page in (f"<article>{article}</article>{comments}{related}", f"<div>{article}</div>{comments}{related}", f"<main>{article}{related}</main>{comments}"):
+        assert main_text(page) == "A short article, with a point. It ends here, after two sentences."
+
+
 def test_pages_of_any_kind(spark):
     rows = [(1, None), (2, ""), (3, "plain text"), (4, "a < b <![foo <!x> <p"), (5, "<p>x<!-- c -->y</p>"), (5, "<div>" * 3000 + "deep"), (6, "<nav>only a menu</nav>")]
     pages = spark.createDataFrame(rows, "page_id long, html string").withColumn("text", F.lit("own"))
