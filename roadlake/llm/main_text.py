@@ -5,7 +5,8 @@ template: paragraphs hold long, punctuated text, menus and lists of links hold
 many short pieces.  For every path the text length and the punctuation per node
 are aggregated, smoothed over neighbouring nodes in page order and multiplied;
 paths above a threshold hold content.  The element that encloses the content
-nodes is then taken whole, so that headings and short paragraphs stay.
+nodes is then taken whole, so that headings and short paragraphs stay; an
+article inside a ``main`` or another article brings all of that with it.
 
 Elements that a page marks as something else (navigation, forms, adverts,
 notices, comments) do not take part.  A form or a name such as "right-sidebar"
@@ -179,6 +180,12 @@ class _Page(HTMLParser):
             dropped.append(dropped[self.parents[element]] or (self.marks[element] == element and element not in wrappers))
         self.nodes = [x for x in self.nodes if not dropped[x[2]]]
 
+    def outermost(self, article: int) -> int:
+        """The last ``article`` or ``main`` on the way out from ``article``."""
+        while around := self.mains[self.parents[article]]:
+            article = around
+        return article
+
     def within(self, amounts: dict[int, int]) -> list[int]:
         """By element, the sum of the amounts of all elements in it."""
         sums = [amounts.get(i, 0) for i in range(len(self.parents))]
@@ -224,7 +231,7 @@ def _content_roots(page: _Page, visible: list[tuple[str, int, int]]) -> set[int]
             content[element] += len(text)
     total = sum(content.values())
     if 2 * sum(n for element, n in content.items() if page.mains[element]) >= total:
-        return {page.mains[element] for element in content} - {0}
+        return {page.outermost(page.mains[element]) for element in content} - {0}
     root = max(i for i, n in enumerate(page.within(content)) if n == total)
     texts, links = page.within(text_in), page.within(links_in)
     while root and 2 * (links[page.parents[root]] - links[root]) <= texts[page.parents[root]] - texts[root]:

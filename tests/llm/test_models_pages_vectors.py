@@ -37,6 +37,13 @@ def test_wrappers_with_misleading_names_keep_the_article(wrapper, content):
     assert main_text(PAGE.format(wrapper.format(content.format(body)))) == TEXT
 
 
+@pytest.mark.parametrize("paragraphs", [3, 10, 30])
+def test_title_and_introduction_beside_the_article_stay(paragraphs):
+    title, body = "A title of sixty letters that stands outside of the article.", "Some words of the story, and more of them. " * 14
+    page = f'<main><h1>{title}</h1><div>In short</div><div class="share-bar">Share, now.</div><article>' + f"<p>{body}</p>" * paragraphs + "</article></main>"
+    assert main_text(PAGE.format(page)) == "\n".join([title, "In short"] + [body.strip()] * paragraphs)
+
+
 def test_marked_lists_longer_than_the_article_stay_out():
     article = "<p>A short article, with a point. It ends here, after two sentences.</p>"
     comments = '<div id="comments">' + '<div class="comment"><p>I agree, mostly. But not, I fear, with all.</p></div>' * 20 + "</div>"
