@@ -4,8 +4,9 @@ A document first fills whole sequences of its own.  What remains of it is
 packed with its lexical neighbours: pieces that share heavy terms are gathered
 in one shard, each shard builds a BM25 inverted index over the token ids of its
 pieces, and a piece that starts a sequence retrieves unused neighbours, best
-first, until the sequence is full.  The last neighbour is cut to fit and its rest starts the next
-sequence.  Term statistics cover the pieces of all shards.
+first, until the sequence is full.  What a piece is about is judged by the terms
+of its whole document.  The last neighbour is cut to fit and its rest starts the next
+sequence.  Term statistics cover the documents of all shards.
 
 What is left at a shard's end goes into sequences whose lengths are powers of
 two, which need no padding.
@@ -30,18 +31,33 @@ K1, B = 1.2, 0.75
 
 
 def bm25(idf: np.ndarray, counts: np.ndarray, lengths: np.ndarray | int, mean_length: float) -> np.ndarray:
-    """The weight of terms that occur ``counts`` times in pieces of these lengths."""
+    """The weight of terms that occur ``counts`` times in documents of these lengths."""
     return idf * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / mean_length))
 
 
-class ShardIndex:
-    """BM25 over the pieces of one shard: each term's postings, heaviest terms per piece."""
+def document_terms(rest: pa.Scalar, before: pa.Scalar, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct token ids of a whole document and how often each occurs.
+
+    ``rest`` holds the ids that remain of it, ``before`` the distinct ids of
+    its whole sequences followed by their counts, as 32-bit numbers.
+    """
+    terms, counts = np.unique(np.frombuffer(rest.as_buffer(), dtype), return_counts=True)
+    if before.as_py():
+        first = np.frombuffer(before.as_buffer(), np.uint32).reshape(2, -1)
+        terms, place = np.unique(np.concatenate([first[0], terms]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([first[1], counts])).astype(np.int64)
+    return terms, counts
 
-    def __init__(self, pieces: list[np.ndarray], idf: np.ndarray, mean_length: float, query_terms: int = 16):
-        n, lengths = len(pieces), np.array([len(p) for p in pieces])
-        owners = np.repeat(np.arange(n), lengths)
-        pairs, counts = np.unique(np.concatenate(pieces).astype(np.int64) * n + owners, return_counts=True)
-        terms, self.docs = pairs // n, pairs % n
+
+class ShardIndex:
+    """BM25 over the documents of one shard's pieces: each term's postings, heaviest terms per piece."""
+
+    def __init__(self, found: list[tuple[np.ndarray, np.ndarray]], idf: np.ndarray, mean_length: float, query_terms: int = 16):
+        n, lengths = len(found), np.array([counts.sum() for _, counts in found])
+        owners = np.repeat(np.arange(n), [len(terms) for terms, _ in found])
+        terms, counts = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(terms, kind="stable")
+        terms, counts, self.docs = terms[order], counts[order], owners[order]
         self.weights = bm25(idf[terms], counts, lengths[self.docs], mean_length)
         self.first = np.searchsorted(terms, np.arange(len(idf) + 1))
         by_doc = np.lexsort((-self.weights, self.docs))
@@ -112,35 +128,36 @@ def split_by_powers(sequence: list[tuple[int, int, int]]) -> Iterator[list[tuple
 
 
 def _encode(docs: DataFrame, tokenizer: str, window: int) -> DataFrame:
-    """Per row: its token count, the checksums of the whole sequences it fills alone, and the ids that remain."""
+    """Per row: its token count, the checksums of the whole sequences it fills alone, their term counts, and the ids that remain."""
 
     def encode(batch: pa.RecordBatch) -> dict:
-        counts, full, rest = [], [], []
+        counts, full, before, rest = [], [], [], []
         for text in batch["text"].to_pylist():
             ids = encoder(tokenizer).document(text)
             whole = len(ids) // window * window
             counts.append(len(ids))
             full.append([checksum(ids[i : i + window]) for i in range(0, whole, window)])
+            before.append(np.array(np.unique(ids[:whole], return_counts=True), np.uint32).tobytes() if whole else b"")
             rest.append(ids[whole:].tobytes())
-        return {"doc_id": batch["doc_id"], "place": range(len(counts)), "doc_tokens": counts, "full": full, "rest": rest}
+        return {"doc_id": batch["doc_id"], "place": range(len(counts)), "doc_tokens": counts, "full": full, "before": before, "rest": rest}
 
-    fields = T.StructType.fromDDL("place int, doc_tokens bigint, full array<bigint>, rest binary")
+    fields = T.StructType.fromDDL("place int, doc_tokens bigint, full array<bigint>, before binary, rest binary")
     return map_batches(docs.select("doc_id", "text"), encode, T.StructType([docs.schema["doc_id"], *fields]))
 
 
-def _term_counts(pieces: DataFrame, dtype: np.dtype, size: int) -> np.ndarray:
-    """In how many pieces each token id occurs; at most one number per id leaves a batch."""
+def _term_counts(rows: DataFrame, dtype: np.dtype, size: int) -> np.ndarray:
+    """In how many documents each token id occurs; at most one number per id leaves a batch."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.zeros(size, np.int64)
-            for rest in batch["rest"]:
-                found[np.unique(np.frombuffer(rest.as_buffer(), dtype))] += 1
+            for rest, before in zip(batch["rest"], batch["before"]):
+                found[document_terms(rest, before, dtype)[0]] += 1
             terms = np.flatnonzero(found)
             yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(found[terms])], names=["term", "n"])
 
     holders = np.zeros(size)
-    for row in pieces.select("rest").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).collect():
+    for row in rows.select("rest", "before").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).collect():
         holders[row["term"]] = row["n"]
     return holders
 
@@ -153,17 +170,16 @@ def _gathered(rows: DataFrame, total: int, shard_docs: int, idf: np.ndarray, mea
 
     def directions(batch: pa.RecordBatch) -> np.ndarray:
         vectors = np.zeros((len(batch), WIDTH), np.float32)
-        for i, rest in enumerate(batch["rest"]):
-            ids = np.frombuffer(rest.as_buffer(), dtype)
-            terms, counts = np.unique(ids, return_counts=True)
-            vectors[i] = direction(terms, bm25(idf[terms], counts, len(ids), mean_length), len(idf))
+        for i, (rest, before) in enumerate(zip(batch["rest"], batch["before"])):
+            terms, counts = document_terms(rest, before, dtype)
+            vectors[i] = direction(terms, bm25(idf[terms], counts, counts.sum(), mean_length), len(idf))
         return vectors
 
     rows = rows.withColumn("chance", F.xxhash64("doc_id", "place").bitwiseAND((1 << 62) - 1))
     clusters = Node()
     if total > shard_docs:
         share = min(1.0, max(20_000, 16 * total / shard_docs) / total)
-        sample = rows.where(F.pmod(F.xxhash64("chance"), F.lit(1 << 30)) < int(share * (1 << 30))).select("chance", "rest")
+        sample = rows.where(F.pmod(F.xxhash64("chance"), F.lit(1 << 30)) < int(share * (1 << 30))).select("chance", "rest", "before")
         found = map_batches(sample, lambda b: {"chance": b["chance"], "vector": [x.tobytes() for x in directions(b)]}, "chance bigint, vector binary").toArrow().sort_by("chance")
         vectors = np.frombuffer(b"".join(found["vector"].to_pylist()), np.float32).reshape(-1, WIDTH)
         clusters = learn_clusters(vectors, total / max(len(vectors), 1), shard_docs)
@@ -187,10 +203,10 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = 1024, shar
     tokenizer = tokenizer or default_tokenizer()
     dtype, vocabulary = encoder(tokenizer).dtype, encoder(tokenizer).size
     rows = stored(_encode(docs, tokenizer, window), "encoded")
-    size = rows.agg(F.count("*").alias("rows"), F.count_if(F.length("rest") > 0).alias("pieces"), F.sum(F.length("rest")).alias("bytes")).first()
+    size = rows.agg(F.count("*").alias("rows"), F.sum("doc_tokens").alias("tokens")).first()
     holders = _term_counts(rows, dtype, vocabulary)
-    idf = np.log1p((size["pieces"] - holders + 0.5) / (holders + 0.5)).astype(np.float32)
-    mean_length = (size["bytes"] or 1) / dtype.itemsize / max(size["pieces"], 1)
+    idf = np.log1p((size["rows"] - holders + 0.5) / (holders + 0.5)).astype(np.float32)
+    mean_length = (size["tokens"] or 1) / max(size["rows"], 1)
     kind = docs.schema["doc_id"].dataType
     schema = T.StructType([T.StructField("doc_id", kind), *T.StructType.fromDDL("start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint")])
 
@@ -207,7 +223,8 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = 1024, shar
         pieces = [rest[row] for row in owners]
         if pieces:
             starts = [len(full) * window for full in table["full"].to_pylist()]
-            packed = fill(ShardIndex(pieces, idf, mean_length), np.array([len(p) for p in pieces]), window)
+            found = [document_terms(table["rest"][row], table["before"][row], dtype) for row in owners]
+            packed = fill(ShardIndex(found, idf, mean_length), np.array([len(p) for p in pieces]), window)
             for sequence in (part for whole in packed for part in split_by_powers(whole)):
                 offset = 0
                 for piece, start, length in sequence:

@@ -194,6 +194,19 @@ def test_packing_finds_related_documents_in_a_corpus_of_many_shards(spark):
     assert together > 0.8 * sum(map(len, found.values()))
 
 
+def test_what_remains_of_a_long_document_joins_documents_like_the_whole(spark):
+    rng = random.Random(6)
+    topics = [["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(40)] for _ in range(8)]
+    # each text is a topic's words, and then the same few words in all of them
+    docs = [(i, " ".join(rng.choice(topics[i % 8]) for _ in range(50)) + " the end" * 60) for i in range(160)]
+    found = defaultdict(list)
+    for r in pack(spark.createDataFrame(docs, "doc_id long, text string"), window=256).collect():
+        if r["length"] < 256:
+            found[r["sequence_id"]].append(r["doc_id"] % 8)
+    together = sum(max(Counter(x).values()) for x in found.values())
+    assert together > 0.8 * sum(map(len, found.values()))
+
+
 def test_copies_are_dealt_over_clusters_of_bounded_size():
     rng = np.random.default_rng(1)
     vectors = np.vstack([np.tile(rng.normal(size=64), (700, 1)), rng.normal(size=(300, 64))]).astype("f4")
