@@ -37,16 +37,15 @@ FEATURES = {
 ADDED = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks"]
 
 
-def _repeated_words(words: Column, n: Column) -> Column:
-    """How many words lie in windows of three words that occur at least twice in the text.
+def _sorted_windows(words: Column, n: Column) -> Column:
+    """The windows of three words, sorted so that those that occur at least twice in the text stand together.
 
-    Each window becomes one number: its hash, with its position in the lowest
-    bits.  Sorted, equal windows are neighbours.
+    Each window becomes its hash and its position.  Sorted, equal windows are
+    neighbours.
     """
-    bits = F.length(F.bin(n))
     window = lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
-    marked = F.transform(F.sequence(F.lit(0), n - 3), lambda i: F.call_function("shiftleft", window(i), bits).bitwiseOR(i.cast("long")))
-    return F.when(n < 4, F.array().cast("array<bigint>")).otherwise(F.sort_array(marked))
+    marked = F.transform(F.sequence(F.lit(0), n - 3), lambda i: F.struct(window(i).alias("hash"), i.cast("long").alias("place")))
+    return F.when(n < 4, F.array().cast("array<struct<hash:bigint,place:bigint>>")).otherwise(F.sort_array(marked))
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -75,11 +74,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         }
     )
     rows = rows.withColumns({"__n": F.size("__words"), "word_chars": F.length(F.array_join("__words", "")).cast("long")})
-    rows = rows.withColumn("__windows", _repeated_words(F.col("__words"), F.col("__n")))
-    bits = F.length(F.bin("__n"))
-    hashed = lambda x: F.call_function("shiftright", x, bits)
+    rows = rows.withColumn("__windows", _sorted_windows(F.col("__words"), F.col("__n")))
+    hashed = lambda x: x.getField("hash")
     twins = F.filter("__windows", lambda x, i: (hashed(x) == hashed(F.get("__windows", i + 1))) | ((i > 0) & (hashed(x) == hashed(F.get("__windows", i - 1)))))
-    places = F.transform(twins, lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1))
+    places = F.transform(twins, lambda x: x.getField("place"))
     rows = rows.withColumn("__starts", F.sort_array(places))
     gaps = F.transform("__starts", lambda x, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get("__starts", i + 1) - x, F.lit(3).cast("long"))))
     return rows.withColumns(

@@ -242,6 +242,14 @@ def test_budgets():
         assert total == max(x for x in reachable if x <= budget) or budget > 20
 
 
+def test_windows_are_told_apart_by_all_bits_of_their_hashes(spark, monkeypatch):
+    whole = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda *words: F.call_function("shiftleft", whole(*words), 60))
+    # the last four bits of the hashes of these three windows differ
+    docs = spark.createDataFrame([("a b c d e",)], "text string")
+    assert text_statistics(docs).first()["n_repeat_words"] == 0
+
+
 def test_text_statistics(docs, rows, none):
     found = {r["doc_id"]: r for r in text_statistics(docs).withColumn("failed", base_failed()).collect()}
     for doc_id, text, *_ in rows:
