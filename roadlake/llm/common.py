@@ -35,19 +35,21 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict], schema: str
 
     A batch's values may be Arrow arrays, numpy arrays or lists.
     """
+    names = df.columns
     struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     target = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = fn(batch)
+            out = fn(batch.rename_columns(names))
             arrays = [
                 out[f.name].cast(f.type) if isinstance(out[f.name], (pa.Array, pa.ChunkedArray)) else pa.array(out[f.name], f.type)
                 for f in target
             ]
             yield pa.RecordBatch.from_arrays(arrays, names=target.names)
 
-    return df.mapInArrow(run, struct)
+    # mapInArrow cannot read columns whose names hold dots
+    return df.toDF(*[f"c{i}" for i in range(len(names))]).mapInArrow(run, struct)
 
 
 def hashed_sample(df: DataFrame, rows: int, seed: int = 0, key: str = "doc_id") -> DataFrame:

@@ -14,6 +14,7 @@ from roadlake.llm.packing import pack
 from roadlake.llm.quality import fit_quality_model, score_quality
 from roadlake.llm.rules import apply_rules
 from roadlake.llm.simhash import near_duplicates
+from roadlake.llm.token_counts import count_tokens
 from roadlake.llm.token_files import read_token_files, write_token_files
 from roadlake.llm.top_k import nearest
 from roadlake.session import work_dir
@@ -81,3 +82,8 @@ def rule_verdicts(spark: SparkSession, base: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The ten vectors with the highest inner product for every hundredth vector."""
     return nearest(read_table(spark, base, "embeddings"), "vec_id % 100 = 0")
+
+
+def token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: bytes and tokens of its text, and whether it has more than 4,096 tokens."""
+    return count_tokens(read_table(spark, base, "documents").select("doc_id", "text")).drop("text")
