@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import json
 import os
+import string
 import zlib
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -39,27 +42,35 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(0x100 + i) for i, b in enumerate(hidden)}
 
 
-class _Kept(dict):
-    """Computes missing values and keeps up to ``most`` of them."""
+class Kept(dict):
+    """Ids of words already met, in two generations: those met again outlive the others."""
 
-    def __init__(self, make, most: int):
-        self.make, self.most = make, most
+    def __init__(self, make: Callable[[str], bytes], most: int):
+        self.make, self.most, self.old = make, most, {}
 
-    def __missing__(self, key: str) -> bytes:
+    def __missing__(self, word: str) -> bytes:
+        ids = self.old.get(word)
+        if ids is None:
+            ids = self.make(word)
         if len(self) >= self.most:
+            self.old = dict(self)
             self.clear()
-        value = self[key] = self.make(key)
-        return value
+        self[word] = ids
+        return ids
 
 
 class Encoder:
-    """Encodes texts as little-endian id arrays of the smallest width that holds the vocabulary."""
+    """Encodes texts as little-endian id arrays of the smallest width that holds the vocabulary.
 
-    def __init__(self, path: str, keep_words: int = 700_000):
+    The ids are those of the library's ``encode`` without added special
+    tokens; a special token's own text, where a text holds it, is that token.
+    """
+
+    def __init__(self, path: str, keep_words: int = 500_000):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.size = self.tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
+        self.code = "H" if self.dtype.itemsize == 2 else "I"
         spec = json.loads(self.tokenizer.to_str())
         split = spec["pre_tokenizer"] or {}
         self.by_word = (
@@ -69,30 +80,46 @@ class Encoder:
             and split.get("use_regex")
             and not split.get("add_prefix_space")
         )
+        self.special = [t["content"] for t in spec["added_tokens"]]
         self.letters = _byte_letters()
-        self.parts = _Kept(self._merge, keep_words)
-        self.words = _Kept(self._word, keep_words)
+        self.model = self.tokenizer.model
+        self.words = Kept(self._word, keep_words)
+        self.starts = Kept(self._split, keep_words // 8)
+        self.signs = Kept(self._split, keep_words // 8)
 
     def _merge(self, part: str) -> bytes:
-        return np.array([t.id for t in self.tokenizer.model.tokenize(part)], self.dtype).tobytes()
+        return array(self.code, [t.id for t in self.model.tokenize(part)]).tobytes()
+
+    def _letters(self, text: str) -> str:
+        """The letters that stand for the text's UTF-8 bytes."""
+        return text if text.isascii() and text.isalpha() else text.encode().decode("latin-1").translate(self.letters)
 
     def _split(self, text: str) -> bytes:
         if text and max(text) < LATIN_END:
-            parts = [x.encode().decode("latin-1").translate(self.letters) for x in SPLIT.findall(text)]
+            parts = [self._letters(x) for x in SPLIT.findall(text)]
         else:
             parts = [x for x, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-        return b"".join([self.parts[x] for x in parts])
+        return b"".join([self._merge(x) for x in parts])
 
     def _word(self, word: str) -> bytes:
+        """The ids of a word after a space."""
+        if word.isalpha() and max(word) < LATIN_END:
+            return self._merge(self.letters[0x20] + self._letters(word))
+        letters = word.rstrip(string.punctuation)
+        if letters and letters != word and letters.isalpha():
+            return self.words[letters] + self.signs[word[len(letters) :]]
         if not word or word[-1].isspace():
             raise LookupError("white space before a space belongs with what follows")
+        before, line_feed, after = word.partition("\n")
+        if before and after and not before[-1].isspace() and not after[0].isspace():
+            return self.words[before] + self.signs[line_feed] + self.starts[after]
         return self._split(" " + word)
 
     def encode(self, text: str | None) -> bytes:
-        """The text's ids, without special tokens; NULL counts as empty."""
+        """The text's ids; NULL counts as empty."""
         if not text:
             return b""
-        if not self.by_word:
+        if not self.by_word or any(x in text for x in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
         first, *rest = text.split(" ")
         if not rest or (first and not first[-1].isspace()):

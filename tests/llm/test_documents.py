@@ -120,7 +120,6 @@ def test_links_of_short_and_long_posting_lists(spark, long_list, bits):
 
 def test_encoder_equals_the_library(rows):
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     texts = [r[1] or "" for r in rows] + ["\x1c a\x85 b", "it's  we'll\n\n  x", " lead", "trail ", "  a", "<|endoftext|> x", "½² 12ab"]
     for own in (Encoder(default_tokenizer()), Encoder(default_tokenizer(), keep_words=5)):
         for text in texts:
@@ -244,7 +243,7 @@ def test_budgets():
 
 def test_windows_are_told_apart_by_all_bits_of_their_hashes(spark, monkeypatch):
     whole = F.xxhash64
-    monkeypatch.setattr(F, "xxhash64", lambda *words: F.call_function("shiftleft", whole(*words), 60))
+    monkeypatch.setattr(F, "xxhash64", lambda *words: F.call_function("shiftleft", whole(*words), F.lit(60)))
     # the last four bits of the hashes of these three windows differ
     docs = spark.createDataFrame([("a b c d e",)], "text string")
     assert text_statistics(docs).first()["n_repeat_words"] == 0
