@@ -11,6 +11,7 @@ from roadlake.llm.line_dedup import drop_repeated_lines
 from roadlake.llm.main_text import extract_main_text
 from roadlake.llm.mixing import mix
 from roadlake.llm.packing import pack
+from roadlake.llm.phrases import collocations
 from roadlake.llm.quality import fit_quality_model, score_quality
 from roadlake.llm.rules import apply_rules
 from roadlake.llm.simhash import near_duplicates
@@ -87,3 +88,8 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 def token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per document: bytes and tokens of its text, and whether it has more than 4,096 tokens."""
     return count_tokens(read_table(spark, base, "documents").select("doc_id", "text")).drop("text")
+
+
+def bound_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """Per language: the 2,000 phrases of two or three words that are most tightly bound."""
+    return collocations(read_table(spark, base, "documents"))
