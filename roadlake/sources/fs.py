@@ -93,3 +93,27 @@ def signature(spark: SparkSession, path: str) -> tuple:
         size += int(f.getLen())
         count += 1
     return (newest, size, count)
+
+
+def replace(spark: SparkSession, source: str, path: str) -> None:
+    """Move the file ``source`` to ``path``; a file that is there is replaced."""
+    jvm = spark.sparkContext._jvm
+    old, new = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(path)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(_fs(spark, path)[0].getUri(), spark._jsparkSession.sessionState().newHadoopConf())
+    how = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    how[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(old, new, how)
+
+
+def copy(spark: SparkSession, source: str, path: str) -> None:
+    """Copy one file to a new path."""
+    fs, old = _fs(spark, source)
+    to, new = _fs(spark, path)
+    spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(fs, old, to, new, False, False, fs.getConf())
+
+
+def size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Length in bytes and modification time in milliseconds of a file."""
+    fs, p = _fs(spark, path)
+    status = fs.getFileStatus(p)
+    return int(status.getLen()), int(status.getModificationTime())

@@ -3,7 +3,8 @@
 ``ObjectStore`` holds an endpoint, a bucket, static keys and the path-style
 flag.  ``session_options()`` gives the ``spark.hadoop.fs.s3a.*`` settings for
 a session builder or ``spark-submit``; ``apply(spark)`` sets the same keys on
-a running session, where every reader and writer picks them up.  Lake paths
+a running session, where every reader and writer picks them up.  Connections are
+encrypted unless the endpoint says ``http://`` or ``ssl`` is off.  Lake paths
 are ``<bucket>/data/<topic>`` and checkpoints ``<bucket>/checkpoints/<topic>``.
 
 Keys come from arguments or from ``AWS_ACCESS_KEY_ID`` /
@@ -57,7 +58,7 @@ class ObjectStore:
             opts["fs.s3a.secret.key"] = self.secret_key
         if self.endpoint:
             opts["fs.s3a.endpoint"] = self.endpoint
-            secure = self.ssl if self.ssl is not None else self.endpoint.startswith("https://")
+            secure = self.ssl if self.ssl is not None else not self.endpoint.lower().startswith("http://")
             opts["fs.s3a.connection.ssl.enabled"] = "true" if secure else "false"
         opts["fs.s3a.path.style.access"] = "true" if self.path_style else "false"
         return opts
