@@ -18,7 +18,7 @@ from roadlake.operators import rollups, sketches, state
 from roadlake.operators.asof import asof_join
 from roadlake.operators.quality import lag_summary
 from roadlake.operators.records import decode_feed
-from roadlake.operators.scans import gap_sessions, late_against_watermark, nearest_rank
+from roadlake.operators.scans import gap_sessions, late_against_watermark, nearest_rank, next_within
 from roadlake.plans.feeds import all_records, clean_records
 from roadlake.session import materialize, use_utc, work_dir
 from roadlake.sources import fs, tables
@@ -319,3 +319,18 @@ def camera_passes_per_hour(spark: SparkSession, base: str) -> DataFrame:
     )
     cams = tables.cameras(spark, base).select(F.col("camera_id").alias("cameraID"), "road_name")
     return counts.join(cams, "cameraID").select("cameraID", "road_name", "hour", "passes", "devices")
+
+
+def camera_travel_times(spark: SparkSession, base: str) -> DataFrame:
+    """Per pair of cameras: how long vehicles take that are seen at one and within ten minutes next at the other."""
+    traffic = _clean_topic(spark, base, obs.TRAFFIC, ["deviceID", "timestamp", "cameraID"])
+    seen = materialize(traffic.where("deviceID IS NOT NULL AND timestamp IS NOT NULL AND cameraID IS NOT NULL").select("deviceID", "timestamp", "id", "cameraID"))
+    moves = next_within(seen, "deviceID", ["timestamp", "id"], 600, "cameraID").where("cameraID <> next_cameraID")
+    pair = ["from_camera", "to_camera"]
+    micros = F.round(F.col("seconds") * 1_000_000).cast("long")
+    passages = materialize(moves.select(F.col("cameraID").alias(pair[0]), F.col("next_cameraID").alias(pair[1]), "deviceID", micros.alias("micros")))
+    seconds = lambda c: F.col(c) / F.lit(1_000_000.0)
+    counts = passages.groupBy(*pair).agg(F.count("*").alias("passages"), F.count_distinct("deviceID").alias("devices"), F.min("micros").alias("least"))
+    return counts.join(nearest_rank(passages, pair, "micros", [50]), pair).select(
+        *pair, "passages", "devices", seconds("least").alias("min_s"), seconds("value").alias("median_s")
+    )
