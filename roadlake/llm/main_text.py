@@ -8,11 +8,12 @@ paths above a threshold hold content.  The element that encloses the content
 nodes is then taken whole, so that headings and short paragraphs stay; an
 article inside a ``main`` or another article brings all of that with it.
 
-Elements that a page marks as something else (navigation, forms, adverts,
-notices, comments) do not take part.  A form or a name such as "right-sidebar"
-may also belong to the wrapper around the whole page: where most of the text
-lies in such an element, or a ``main`` does, only what is marked inside it is
-left out.
+Elements that never hold main text (navigation, footers, scripts) do not take
+part.  Forms and names such as "comments" or "right-sidebar" are only hints,
+since a wrapper around the page or around each paragraph may have them too.
+Those that hold a ``main`` or most of the text count as wrappers.  Any other one
+around a text lowers the score of its path, and what it marks is left out if
+none of its paths holds content.
 """
 
 from __future__ import annotations
@@ -52,8 +53,13 @@ ASIDE_NAMES = frozenset(
     """ad ads adv advert advertisement adverts advertising banner breadcrumb breadcrumbs comment commentlist comments consent cookie
     cookies disclaimer disqus footer gdpr header masthead menu menus modal nav navbar navigation newsletter notice notices notification
     outbrain pager pagination popup promo promoted promotion related replies respond share sharing sidebar signup social sponsor
-    sponsored subscribe subscription taboola teaser toolbar widget""".split()
+    sponsored subscribe subscription taboola teaser toolbar""".split()
 )
+#: Those of them that lists of other texts give to each one, so that many of them do not make a wrapper.
+LIST_NAMES = frozenset("comment comments promoted related replies respond sponsored teaser".split())
+#: Those of them that name an article's own title where it stands in an article, or beside words for one.
+TITLE_NAMES = frozenset("banner header masthead".split())
+ARTICLE_NAMES = frozenset("article content entry post story".split())
 NOT_NAMES = frozenset("has no with without".split())
 
 #: Elements that a page uses for its main text.
@@ -71,17 +77,19 @@ def _set_aside(tag: str, attrs: dict[str, str | None], in_main: int) -> bool:
     return "hidden" in attrs or attrs.get("aria-hidden") == "true" or (attrs.get("role") or "").lower() in ASIDE_ROLES
 
 
-def _marked(tag: str, attrs: dict[str, str | None]) -> bool:
-    """Whether an element is a form or named as something other than main text."""
+def _mark(tag: str, attrs: dict[str, str | None], in_main: int) -> str:
+    """What marks an element as something other than main text: that it is a form, or a name; else nothing."""
     if tag in ("html", "body"):
-        return False
+        return ""
     if tag == "form" or (attrs.get("role") or "").lower() == "form":
-        return True
+        return "form"
     for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split():
         words = [w.lower() for w in WORDS.findall(name)]
-        if words and words[0] not in NOT_NAMES and (words[0] in ASIDE_NAMES or words[-1] in ASIDE_NAMES):
-            return True
-    return False
+        if words and words[0] not in NOT_NAMES:
+            found = ASIDE_NAMES.intersection((words[0], words[-1]))
+            if found - TITLE_NAMES or (found and not in_main and not ARTICLE_NAMES.intersection(words)):
+                return min(found & LIST_NAMES or found)
+    return ""
 
 
 class _Page(HTMLParser):
@@ -95,6 +103,8 @@ class _Page(HTMLParser):
         self.parents, self.mains, self.links = [0], [0], [False]
         #: By element, the nearest marked one around it or itself.
         self.marks = [0]
+        #: By marked element, what it has in common with others of its kind.
+        self.kinds: dict[int, tuple[str, int]] = {}
         #: Marked elements that enclose a ``main``.
         self.wrappers: set[int] = set()
         self.stack = [(0, "", 0, False)]  # element, tag, path, set aside
@@ -114,13 +124,17 @@ class _Page(HTMLParser):
         parent, _, path, aside = self.stack[-1]
         aside = aside or _set_aside(tag, dict(attrs), self.mains[parent]) or (tag in CONTROLS and self.open["form"] > 0)
         element = len(self.parents)
-        self.marks.append(element if _marked(tag, dict(attrs)) else self.marks[parent])
+        mark = _mark(tag, dict(attrs), self.mains[parent])
+        self.marks.append(element if mark else self.marks[parent])
         self.parents.append(parent)
         self.mains.append(element if tag in MAIN else self.mains[parent])
         self.links.append(tag == "a" or self.links[parent])
         if tag == "main" and not aside:
             self.wrappers.update(self.marks_around(element))
-        self.stack.append((element, tag, self.paths.setdefault((path, tag), len(self.paths) + 1), aside))
+        path = self.paths.setdefault((path, tag), len(self.paths) + 1)
+        if mark:
+            self.kinds[element] = (mark, element if mark in LIST_NAMES else path)
+        self.stack.append((element, tag, path, aside))
         self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -159,25 +173,33 @@ class _Page(HTMLParser):
             yield mark
             mark = self.marks[self.parents[mark]]
 
-    def drop_marked(self) -> None:
-        """Drop the text in marked elements, except those around a ``main`` or around most of the text.
+    def hints(self) -> list[int]:
+        """By element, how many marks are around it, without those of wrappers.
 
-        Text counts for the nearest mark around it, so that a list of comments,
-        each marked as one, does not outweigh the article; nor does a list of
-        short articles in a marked element.  Links do not count.
+        Wrappers hold a ``main``, or are of the kind that holds most of the text.
+        Text counts for the nearest mark around it, and in a list for its article
+        there; links do not count.
         """
-        if not any(self.marks):
-            return
-        sizes: Counter[tuple[int, int]] = Counter()
+        nothing = ("", 0)
+        sizes: Counter[tuple[tuple[str, int], int]] = Counter()
         for text, _, element, _ in self.nodes:
             if not self.links[element]:
                 mark = self.marks[element] if self.marks[element] not in self.wrappers else 0
-                sizes[mark, self.mains[element] if mark else 0] += len(text.strip())
-        mark = max(sizes, key=lambda x: (sizes[x], -x[0]), default=(0, 0))[0]
-        wrappers = self.wrappers.union(self.marks_around(mark) if mark else ())
+                kind = self.kinds.get(mark, nothing)
+                sizes[kind, self.mains[element] if kind[0] in LIST_NAMES else 0] += len(text.strip())
+        most, _ = max(sizes, key=lambda x: (sizes[x], x[0] == nothing, x), default=(nothing, 0))
+        wrappers = self.wrappers.union(*(self.marks_around(mark) for mark, kind in self.kinds.items() if kind == most))
+        found = [0]
+        for element in range(1, len(self.parents)):
+            found.append(found[self.parents[element]] + (self.marks[element] == element and element not in wrappers))
+        return found
+
+    def drop_marked(self, content: set[int]) -> None:
+        """Drop the text in marked elements in which none of the elements ``content`` lies."""
+        kept = {mark for element in content for mark in self.marks_around(element)}
         dropped = [False]
         for element in range(1, len(self.parents)):
-            dropped.append(dropped[self.parents[element]] or (self.marks[element] == element and element not in wrappers))
+            dropped.append(dropped[self.parents[element]] or (self.marks[element] == element and element not in kept))
         self.nodes = [x for x in self.nodes if not dropped[x[2]]]
 
     def outermost(self, article: int) -> int:
@@ -194,40 +216,42 @@ class _Page(HTMLParser):
         return sums
 
 
-def content_paths(nodes: list[tuple[str, int]], threshold: float = 0.8) -> set[int]:
-    """The paths of (text, path) nodes that hold content.
+def content_paths(nodes: list[tuple[str, int, int]], threshold: float = 0.8, hint: float = 0.02) -> set[tuple[int, int]]:
+    """The paths of (text, path, marks) nodes that hold content, as (path, marks).
 
     A path's score is its mean text length times its mean punctuation, both
-    smoothed with the nodes before and after; it must reach ``threshold``
-    standard deviations of all nodes' scores.
+    smoothed with the nodes before and after, and times ``hint`` for each mark
+    around it; it must reach ``threshold`` standard deviations of all nodes'
+    scores.
     """
-    totals: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(3))
-    for text, path in nodes:
-        totals[path] += (1, len(text), len(PUNCTUATION.findall(text)))
-    ratios = np.array([totals[path][1:] / totals[path][0] for _, path in nodes])
+    totals: dict[tuple[int, int], np.ndarray] = defaultdict(lambda: np.zeros(3))
+    for text, *path in nodes:
+        totals[*path] += (1, len(text), len(PUNCTUATION.findall(text)))
+    ratios = np.array([totals[*path][1:] / totals[*path][0] for _, *path in nodes])
     edges = np.vstack([ratios[:1], ratios, ratios[-1:]])
     smooth = (edges[:-2] + 2 * ratios + edges[2:]) / 4
-    scores = smooth[:, 0] * (1 + smooth[:, 1])
-    sums: dict[int, float] = defaultdict(float)
-    for (_, path), score in zip(nodes, scores):
-        sums[path] += score / totals[path][0]
+    scores = smooth[:, 0] * (1 + smooth[:, 1]) * np.array([hint**marks for _, _, marks in nodes])
+    sums: dict[tuple[int, int], float] = defaultdict(float)
+    for (_, *path), score in zip(nodes, scores):
+        sums[*path] += score / totals[*path][0]
     return {path for path, score in sums.items() if score >= threshold * scores.std()}
 
 
-def _content_roots(page: _Page, visible: list[tuple[str, int, int]]) -> set[int]:
+def _content_roots(page: _Page, visible: list[tuple[str, int]], chosen: set[int]) -> set[int]:
     """The elements to take whole: articles with content, or else the element around all content.
 
-    Without an article that holds most of the content, the element grows to the
-    one around it as long as most of the text gained is not links.
+    ``visible`` are the texts and their elements, ``chosen`` the elements on
+    content paths.  Without an article that holds most of the content, the
+    element grows to the one around it as long as most of the text gained is
+    not links.
     """
-    chosen = content_paths([(text, path) for text, path, _ in visible])
     content: Counter[int] = Counter()
     text_in: Counter[int] = Counter()
     links_in: Counter[int] = Counter()
-    for text, path, element in visible:
+    for text, element in visible:
         text_in[element] += len(text)
         links_in[element] += len(text) * page.links[element]
-        if path in chosen:
+        if element in chosen:
             content[element] += len(text)
     total = sum(content.values())
     if 2 * sum(n for element, n in content.items() if page.mains[element]) >= total:
@@ -244,11 +268,14 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html or "")
     page.close()
-    page.drop_marked()
+    hints = page.hints()
     visible = [(text.strip(), path, element) for text, path, element, _ in page.nodes if text.strip()]
     if not visible:
         return ""
-    roots = _content_roots(page, visible)
+    paths = content_paths([(text, path, hints[element]) for text, path, element in visible])
+    chosen = {element for _, path, element in visible if (path, hints[element]) in paths}
+    page.drop_marked(chosen)
+    roots = _content_roots(page, [(text.strip(), element) for text, _, element, _ in page.nodes if text.strip()], chosen)
     inside = [0 in roots]
     for element in range(1, len(page.parents)):
         inside.append(element in roots or inside[page.parents[element]])

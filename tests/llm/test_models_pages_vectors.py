@@ -44,6 +44,29 @@ def test_title_and_introduction_beside_the_article_stay(paragraphs):
     assert main_text(PAGE.format(page)) == "\n".join([title, "In short"] + [body.strip()] * paragraphs)
 
 
+STORY = [f"Part {i} of the story, and more of it. It goes on, and on, until the end." for i in range(5)]
+
+
+@pytest.mark.parametrize("around", ["<article>{}</article>", '<div id="page">{}</div>'])
+@pytest.mark.parametrize("name", ["elementor-widget", "promo", "text-banner"])
+def test_paragraphs_in_elements_named_otherwise_stay(around, name):
+    assert main_text(PAGE.format(around.format("".join(f'<div class="{name}"><p>{x}</p></div>' for x in STORY)))) == "\n".join(STORY)
+
+
+@pytest.mark.parametrize("around", ["<article>{}</article>", '<div class="post">{}</div>'])
+def test_header_of_an_article_stays(around):
+    page = '<header class="entry-header"><h1>Title</h1></header>' if "article" in around else '<div class="entry-header"><h1>Title</h1></div>'
+    assert main_text(PAGE.format(around.format(page + "".join(f"<p>{x}</p>" for x in STORY)))) == "\n".join(["Title", *STORY])
+
+
+def test_ratios_decide_between_paths(monkeypatch):
+    links = "<div><ul>" + "<li><a href=x>Some other place</a></li>" * 30 + "</ul></div>"
+    page = PAGE.format(links + "<div>" + "".join(f"<p>{x}</p>" for x in STORY) + '</div><div class="promo"><b>Sale</b></div>' + links)
+    assert main_text(page) == "\n".join(STORY)
+    monkeypatch.setattr("roadlake.llm.main_text.content_paths", lambda nodes: {(path, marks) for _, path, marks in nodes})
+    assert main_text(page) != "\n".join(STORY)
+
+
 def test_marked_lists_longer_than_the_article_stay_out():
     article = "<p>A short article, with a point. It ends here, after two sentences.</p>"
     comments = '<div id="comments">' + '<div class="comment"><p>I agree, mostly. But not, I fear, with all.</p></div>' * 20 + "</div>"
