@@ -2,7 +2,7 @@
 
 A document first fills whole sequences of its own.  What remains of it is
 packed with its lexical neighbours: pieces that share heavy terms are gathered
-in one shard, each shard builds a BM25 inverted index over the token ids of its
+in one shard, where a piece asks for others with its 16 heaviest terms; each shard builds a BM25 inverted index over the token ids of its
 pieces, and a piece that starts a sequence retrieves unused neighbours, best
 first, until the sequence is full.  What a piece is about is judged by the terms
 of its whole document.  The last neighbour is cut to fit and its rest starts the next
@@ -162,10 +162,16 @@ def _term_counts(rows: DataFrame, dtype: np.dtype, size: int) -> np.ndarray:
     return holders
 
 
+#: Rows from which the clusters are learned at most: 64 MB of vectors on the Spark driver.
+SAMPLE_ROWS = 1 << 18
+
+
 def _gathered(rows: DataFrame, total: int, shard_docs: int, idf: np.ndarray, mean_length: float, dtype: np.dtype) -> DataFrame:
     """``rows`` with the column ``shard``: pieces with the same heavy terms share one of about ``shard_docs`` rows or fewer.
 
-    The shards are learned from 16 rows for each, and 20,000 at least.
+    The shards are learned from 16 rows for each, and 20,000 at least, but never
+    more than ``SAMPLE_ROWS``.  Beyond 16,000 shards the sample tells groups of
+    shards apart, and pieces are dealt out by chance within a group.
     """
 
     def directions(batch: pa.RecordBatch) -> np.ndarray:
@@ -178,7 +184,7 @@ def _gathered(rows: DataFrame, total: int, shard_docs: int, idf: np.ndarray, mea
     rows = rows.withColumn("chance", F.xxhash64("doc_id", "place").bitwiseAND((1 << 62) - 1))
     clusters = Node()
     if total > shard_docs:
-        share = min(1.0, max(20_000, 16 * total / shard_docs) / total)
+        share = min(1.0, min(SAMPLE_ROWS, max(20_000, 16 * total / shard_docs)) / total)
         sample = rows.where(F.pmod(F.xxhash64("chance"), F.lit(1 << 30)) < int(share * (1 << 30))).select("chance", "rest", "before")
         found = map_batches(sample, lambda b: {"chance": b["chance"], "vector": [x.tobytes() for x in directions(b)]}, "chance bigint, vector binary").toArrow().sort_by("chance")
         vectors = np.frombuffer(b"".join(found["vector"].to_pylist()), np.float32).reshape(-1, WIDTH)
