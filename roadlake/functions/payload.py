@@ -6,6 +6,8 @@ no Python code touches a payload.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,9 @@ EMPTY = "empty"
 INVALID_JSON = "invalid_json"
 NOT_OBJECT = "not_object"
 
+# What JSON takes for white space.
+BLANKS = " \t\r\n"
+
 
 def as_column(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -35,24 +40,19 @@ def _instant(value: Column) -> Column:
     return F.when(~text.rlike(r"^\s*(T|\d{1,2}:)"), F.try_variant_get(value, "$", "timestamp"))
 
 
-def decode_json(text, schema: T.StructType, options: dict | None = None) -> Column:
+def decode_json(text, schema: T.StructType) -> Column:
     """Parse JSON text into a struct under a declared schema, permissively.
 
-    NULL or blank text gives NULL; text that is not one JSON object, or has
+    NULL or empty text gives NULL; text that is not one JSON object, or has
     something after it, gives a struct of NULLs; a field whose value does not
     fit its type is NULL on its own; extra keys are ignored and keys match
     case-sensitively.  Numbers and arrays read into string fields keep their
     compact JSON text.  Zoneless timestamps are read in the session zone (UTC
     in every job), zoned ones are converted, and a JSON number is epoch
     seconds, with its fraction.
-
-    With ``options`` the text is read by Spark's JSON reader under its own
-    rules, as its corrupt-record column needs.
     """
     t = as_column(text)
-    strict = {"allowSingleQuotes": "false"}
-    if options:
-        return F.from_json(t, schema, strict | options)
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     is_time = {f.name: isinstance(f.dataType, T.TimestampType) for f in schema}
     read_as = T.StructType([T.StructField(f.name, T.VariantType() if is_time[f.name] else f.dataType) for f in schema])
     nothing = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
@@ -60,11 +60,24 @@ def decode_json(text, schema: T.StructType, options: dict | None = None) -> Colu
     def only(found: Column) -> Column:
         record = F.get(found, 0)
         fields = [(_instant(record[c]) if time else record[c]).alias(c) for c, time in is_time.items()]
-        return F.when(F.size(found) == 1, F.struct(*fields)).when(found.isNull() | (F.size(found) > 1), nothing)
+        return F.when(F.size(found) == 1, F.struct(*fields)).otherwise(nothing)
 
     # read as the elements of an array, so that text after the object shows; the lambda keeps it to one parse
     found = F.from_json(F.concat(F.lit("["), t, F.lit("]")), T.ArrayType(read_as), strict)
-    return F.when(t.isNotNull(), F.get(F.transform(F.array(found), only), 0))
+    return F.when(t != "", F.get(F.transform(F.array(found), only), 0))
+
+
+def unread_payload(text, record: Column, schema: T.StructType) -> Column:
+    """The text itself where it is no JSON object or holds a value that ``record`` could not take; else NULL.
+
+    ``record`` is what ``decode_json`` made of the text.  A value of JSON null
+    counts as read.
+    """
+    t = as_column(text)
+    sent = F.from_json(t, T.StructType([T.StructField(f.name, T.VariantType()) for f in schema]), {"allowSingleQuotes": "false"})
+    lost = lambda found: [found[f.name].isNotNull() & ~F.is_variant_null(found[f.name]) & record[f.name].isNull() for f in schema]
+    any_lost = F.get(F.transform(F.array(sent), lambda found: F.coalesce(reduce(Column.__or__, lost(found)), F.lit(True))), 0)
+    return F.when((t != "") & (payload_problem(t).isNotNull() | any_lost), t)
 
 
 def payload_problem(text) -> Column:
@@ -78,7 +91,7 @@ def payload_problem(text) -> Column:
     first = F.substring(F.regexp_replace(t, r"^\s+", ""), 1, 1)
     return (
         F.when(t.isNull(), F.lit(NULL_VALUE))
-        .when(F.trim(t, F.lit(" \t\r\n")) == "", F.lit(EMPTY))
+        .when(F.trim(t, F.lit(BLANKS)) == "", F.lit(EMPTY))
         .when(F.coalesce(values, F.lit(0)) != 1, F.lit(INVALID_JSON))
         .when(first != "{", F.lit(NOT_OBJECT))
     )

@@ -20,10 +20,10 @@ from roadlake.functions.payload import decode_json, payload_text
 DELIVERY_COLUMNS = ("topic", "partition", "offset")
 
 
-def decode_feed(messages: DataFrame, feed: Feed, keep=(), options: dict | None = None) -> DataFrame:
+def decode_feed(messages: DataFrame, feed: Feed, keep=()) -> DataFrame:
     """One row per message of ``feed.topic``: ``keep`` columns, then the declared columns in order."""
     rows = messages.where(F.col("topic") == feed.topic)
-    data = decode_json(payload_text("value"), feed.schema, options).alias("data")
+    data = decode_json(payload_text("value"), feed.schema).alias("data")
     return rows.select(*keep, data).select(*keep, *[F.col("data")[c].alias(c) for c in feed.columns])
 
 

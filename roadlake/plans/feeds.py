@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.catalog import read_feeds
-from roadlake.functions.payload import decode_json, location_pair, payload_text
+from roadlake.functions.payload import decode_json, location_pair, payload_text, unread_payload
 from roadlake.operators.dedup import dedup_messages, dedup_records
 from roadlake.operators.records import decode_feed, decode_records
 from roadlake.session import use_utc, work_dir
@@ -122,9 +122,11 @@ def decode_with_corrupt_record(spark: SparkSession, base: str, topic: str = "eme
     """Emergency records plus the raw text of every payload that does not fit the schema."""
     use_utc(spark)
     feed = read_feeds(spark, base)[topic]
-    schema = feed.schema.add(CORRUPT_COLUMN, "string")
-    opts = {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE"}
-    return decode_feed(tables.messages(spark, base, spread_rows=True), feed.with_schema(schema), keep=("partition", "offset"), options=opts)
+    rows = tables.messages(spark, base, spread_rows=True).where(F.col("topic") == topic)
+    text = rows.select("partition", "offset", payload_text("value").alias("text"))
+    decoded = text.select("*", decode_json("text", feed.schema).alias("data"))
+    unread = unread_payload("text", F.col("data"), feed.schema).alias(CORRUPT_COLUMN)
+    return decoded.select("partition", "offset", *[F.col("data")[c].alias(c) for c in feed.columns], unread)
 
 
 def location_coordinates(spark: SparkSession, base: str) -> DataFrame:

@@ -44,8 +44,8 @@ def text_of(value):
 
 
 def parse_object(text):
-    """The JSON object of a payload, None for blank text, {} marker False for non-objects."""
-    if text is None or text.strip() == "":
+    """The JSON object of a payload, None for empty text, False for non-objects."""
+    if not text:
         return None
     try:
         obj = json.loads(text)

@@ -4,7 +4,10 @@ import json
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from roadlake.functions.payload import decode_json, unread_payload
 from roadlake.plans import feeds, quality
 from tests import brute
 from tests.compare import assert_keyed_equal, assert_multiset_equal, frame_rows, spark_rows
@@ -108,6 +111,29 @@ def test_corrupt_record_column(spark, base):
         assert got[(m.partition, m.offset)] == expected, (m.partition, m.offset, text)
 
 
+@pytest.mark.parametrize(
+    "text, fields, unread",
+    [
+        (None, None, False),
+        ("", None, False),
+        ("  ", (None, None, None), True),
+        ("{}", (None, None, None), False),
+        ('{"id": null, "extra": 1}', (None, None, None), False),
+        ('{"id": "a"} junk', (None, None, None), True),
+        ('{"id": "a", "speed": NaN}', (None, None, None), True),
+        ('{"id": "a", "speed": "NaN"}', ("a", None, None), True),
+        ('{"id": "a", "timestamp": "12:30"}', ("a", None, None), True),
+        ('{"id": "a", "timestamp": 1772000000.5, "speed": 1}', ("a", 1.0, 1772000000.5), False),
+    ],
+)
+def test_payloads_made_up_for_the_test(spark, text, fields, unread):
+    schema = T.StructType.fromDDL("id string, speed double, timestamp timestamp")
+    rows = spark.createDataFrame([(text,)], "text string").select("text", decode_json("text", schema).alias("data"))
+    row = rows.select("data", F.unix_micros("data.timestamp").alias("t"), unread_payload("text", F.col("data"), schema).alias("unread")).first()
+    assert (row["data"] and (*row["data"][:2], row["t"] and row["t"] / 1e6)) == fields
+    assert row["unread"] == (text if unread else None)
+
+
 def _reason(text):
     if text is None:
         return "null_value"
