@@ -1,15 +1,39 @@
-"""Jobs that turn emergency reports into events."""
+"""Jobs that turn emergency reports into events and alerts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from roadlake.functions.payload import is_incident, location_pair, title_type
+from roadlake.catalog import read_feeds
+from roadlake.functions.payload import decode_json, is_incident, location_pair, payload_text, title_type
 from roadlake.operators.events import group_events
 from roadlake.operators.observations import EMERGENCY
-from roadlake.plans.feeds import clean_records
-from roadlake.session import materialize
+from roadlake.operators.produce import JSON_OPTIONS
+from roadlake.operators.records import decode_feed
+from roadlake.operators.spatial import nearest_points
+from roadlake.operators.tracks import EARTH_RADIUS_M
+from roadlake.plans.feeds import AVAILABLE_NOW, clean_records, message_log
+from roadlake.session import materialize, use_utc, work_dir
+from roadlake.sources import tables
+from roadlake.sources.topics import TopicLog, publish_batch, read_topics_batch, read_topics_stream
+from roadlake.streaming.sinks import run_until_done
+
+ALERTS = "incident_alerts"
+ALERT_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("incidentID", T.StringType()),
+        T.StructField("deviceID", T.StringType()),
+        T.StructField("type", T.StringType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("location", T.StringType()),
+        T.StructField("description", T.StringType()),
+        T.StructField("camera_id", T.StringType()),
+        T.StructField("distance_m", T.DoubleType()),
+    ]
+)
 
 
 def incident_event_groups(spark: SparkSession, base: str) -> DataFrame:
@@ -25,3 +49,41 @@ def incident_event_groups(spark: SparkSession, base: str) -> DataFrame:
     known = materialize(group_events(reports, "type").join(reports, "id").select("id", "event_id", "type", "timestamp"))
     events = known.groupBy("event_id").agg(F.min("timestamp").alias("event_start"), F.max("timestamp").alias("event_end"), F.count("*").alias("reports"))
     return known.join(events, "event_id").select("id", "event_id", "type", "event_start", "event_end", "reports")
+
+
+def start_alerts(reports: DataFrame, cameras: DataFrame, log: TopicLog, checkpoint: str, trigger: dict | None = None):
+    """Start a stream that sends one alert per active incident report to the topic ``incident_alerts``.
+
+    ``reports`` is the stream of decoded emergency records.  Which ids have been
+    alerted is kept with the stream's state for good, so a report that is
+    delivered again, however late, raises no second alert.  On a large stream
+    let Spark keep that state in RocksDB.
+    """
+    due = reports.where(F.col("id").isNotNull() & (F.col("status") == "Active") & is_incident("type")).dropDuplicates(["id"])
+    active = cameras.where("active").select("camera_id", "latitude", "longitude")
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        rows = materialize(batch.withColumns({"type": title_type("type"), "place": location_pair("location")}))
+        near = nearest_points(rows.select("id", "place.latitude", "place.longitude"), "id", active, "camera_id", EARTH_RADIUS_M)
+        alerts = rows.join(near.withColumnRenamed("distance", "distance_m"), "id")
+        value = F.to_json(F.struct(*ALERT_SCHEMA.names), JSON_OPTIONS).cast("binary").alias("value")
+        publish_batch(alerts.select(F.lit(ALERTS).alias("topic"), F.col("id").cast("binary").alias("key"), value), log, batch_id)
+
+    writer = due.writeStream.foreachBatch(send).option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def incident_alert_feed(spark: SparkSession, base: str, source: TopicLog | None = None, root: str | None = None) -> DataFrame:
+    """One alert per active incident report, with the nearest traffic camera, read back from the alerts' topic.
+
+    The stream is stopped and started again once; it neither repeats nor loses
+    an alert.  ``root`` is the folder of an alert feed to continue.
+    """
+    use_utc(spark)
+    root = root or work_dir(spark, "alerts")
+    log, feed = TopicLog(path=f"{root}/topics"), read_feeds(spark, base)[EMERGENCY]
+    for _ in range(2):
+        reports = decode_feed(read_topics_stream(spark, source or message_log(base), EMERGENCY), feed)
+        run_until_done(start_alerts(reports, tables.cameras(spark, base), log, f"{root}/checkpoint", AVAILABLE_NOW))
+    sent = read_topics_batch(spark, log, ALERTS).select(decode_json(payload_text("value"), ALERT_SCHEMA).alias("alert"))
+    return sent.select("alert.*")

@@ -118,6 +118,19 @@ def broker_partition(key: Column, partitions: int) -> Column:
     return F.pmod(F.hash(key), F.lit(partitions)).cast("int")
 
 
+def _as_messages(rows: DataFrame, log: TopicLog) -> DataFrame:
+    """``topic, key, value`` rows with the other columns of a Parquet log."""
+    return rows.select(
+        "key",
+        "value",
+        "topic",
+        broker_partition(F.col("key"), log.partitions).alias("partition"),
+        F.lit(None).cast("bigint").alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+
+
 def publish(df: DataFrame, log: TopicLog) -> None:
     """Append ``topic, key, value`` rows to their topics.
 
@@ -132,19 +145,18 @@ def publish(df: DataFrame, log: TopicLog) -> None:
             writer = writer.option(k, v)
         writer.save()
         return
-    (
-        rows.select(
-            "key",
-            "value",
-            "topic",
-            broker_partition(F.col("key"), log.partitions).alias("partition"),
-            F.lit(None).cast("bigint").alias("offset"),
-            F.current_timestamp().alias("timestamp"),
-            F.lit(0).alias("timestampType"),
-        )
-        .write.mode("append")
-        .parquet(log.path)
-    )
+    _as_messages(rows, log).write.mode("append").parquet(log.path)
+
+
+def publish_batch(df: DataFrame, log: TopicLog, batch_id: int) -> None:
+    """Append one batch of a stream; on a Parquet log a batch that is sent again takes the place of its first try.
+
+    Kafka takes a repeated batch as new messages, so consumers there must go by the key.
+    """
+    if log.is_kafka:
+        publish(df, log)
+    else:
+        _as_messages(df.select("topic", "key", "value"), log).write.mode("overwrite").parquet(f"{log.path}/batch={batch_id}")
 
 
 def publish_stream(df: DataFrame, log: TopicLog, checkpoint: str, trigger: dict | None = None):
@@ -158,15 +170,7 @@ def publish_stream(df: DataFrame, log: TopicLog, checkpoint: str, trigger: dict
         )
     else:
         writer = (
-            rows.select(
-                "key",
-                "value",
-                "topic",
-                broker_partition(F.col("key"), log.partitions).alias("partition"),
-                F.lit(None).cast("bigint").alias("offset"),
-                F.current_timestamp().alias("timestamp"),
-                F.lit(0).alias("timestampType"),
-            )
+            _as_messages(rows, log)
             .writeStream.format("parquet")
             .option("path", log.path)
             .option("checkpointLocation", checkpoint)

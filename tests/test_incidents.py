@@ -7,7 +7,9 @@ from datetime import datetime, timedelta
 import pytest
 
 from roadlake.operators.events import group_events
-from roadlake.plans.incidents import incident_event_groups
+from roadlake.plans.incidents import incident_alert_feed, incident_event_groups
+from roadlake.session import work_dir
+from roadlake.sources.topics import TopicLog
 from tests import brute
 from tests.compare import assert_keyed_equal, spark_rows
 
@@ -61,3 +63,29 @@ def test_incident_events(spark, request, folder):
         times = [x[4] for x in rows if found[x[0]] == found[r[0]]]
         expected.append({"id": r[0], "event_id": found[r[0]], "type": r[1], "event_start": min(times), "event_end": max(times), "reports": len(times)})
     assert_keyed_equal(spark_rows(incident_event_groups(spark, base)), expected, "id")
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_one_alert_per_active_report(spark, request, folder):
+    """Half of the messages arrive first, then all of them again."""
+    base = request.getfixturevalue(folder)
+    source, root = TopicLog(path=work_dir(spark, "arriving")), work_dir(spark, "alerts")
+    messages = spark.read.parquet(f"{base}/feed_messages.parquet")
+    messages.where("offset % 2 = 0").write.parquet(source.path)
+    incident_alert_feed(spark, base, source, root)
+    messages.write.mode("append").parquet(source.path)
+    alerts = spark_rows(incident_alert_feed(spark, base, source, root))
+    cameras = [c for c in brute.read(base, "cameras").drop_duplicates("camera_id").itertuples() if c.active]
+    due = {}
+    for r in brute.records(base).to_dict("records"):
+        if r["topic"] == "emergency_data" and isinstance(r["id"], str) and r["status"] == "Active" and brute.is_incident(r["type"]):
+            pair = brute.location_pair(r["location"])
+            near = min((brute.haversine(*pair, c.latitude, c.longitude, 6371008.8), c.camera_id) for c in cameras) if pair else (None, None)
+            text = lambda c: r[c] if isinstance(r[c], str) else None
+            row = (text("incidentID"), text("deviceID"), brute.title(r["type"]), brute.norm_ts(r["timestamp"]), text("location"), text("description"), near[1])
+            due.setdefault(r["id"], {})[row] = near[0]
+    assert sorted(a["id"] for a in alerts) == sorted(due)
+    for a in alerts:
+        row = tuple(a[c] for c in ("incidentID", "deviceID", "type", "timestamp", "location", "description", "camera_id"))
+        distance = due[a["id"]][row]
+        assert a["distance_m"] == distance or math.isclose(a["distance_m"], distance, rel_tol=1e-9)
