@@ -35,13 +35,22 @@ def bm25(idf: np.ndarray, counts: np.ndarray, lengths: np.ndarray | int, mean_le
     return idf * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / mean_length))
 
 
+def _counted(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in order and how often each occurs; for short arrays in less time than ``np.unique``."""
+    if not len(ids):
+        return ids, np.zeros(0, np.int64)
+    ids = np.sort(ids)
+    ends = np.flatnonzero(np.append(ids[1:] != ids[:-1], True))
+    return ids[ends], np.diff(ends, prepend=-1)
+
+
 def document_terms(rest: pa.Scalar, before: pa.Scalar, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The distinct token ids of a whole document and how often each occurs.
 
     ``rest`` holds the ids that remain of it, ``before`` the distinct ids of
     its whole sequences followed by their counts, as 32-bit numbers.
     """
-    terms, counts = np.unique(np.frombuffer(rest.as_buffer(), dtype), return_counts=True)
+    terms, counts = _counted(np.frombuffer(rest.as_buffer(), dtype))
     if before.as_py():
         first = np.frombuffer(before.as_buffer(), np.uint32).reshape(2, -1)
         terms, place = np.unique(np.concatenate([first[0], terms]), return_inverse=True)
