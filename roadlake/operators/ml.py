@@ -14,6 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,6 +68,35 @@ def kmeans_hotspots(points: DataFrame, k: int = 8, seed: int = 7, tolerance: flo
     )
 
 
+ARRIVAL_FEATURES = ["elapsed_s", "lat_left", "lon_left", "lat_done", "lon_done", "steps", "pace_s"]
+
+
+def arrival_features(tracks: DataFrame) -> DataFrame:
+    """``tracks`` with what is known of a trip at each step: time and way so far, way left, and its time at the trip's own pace.
+
+    Only the step and those before it count.  Without a position yet the trip
+    is taken to be at its origin.  Trips arrive once both axes have.
+    """
+    rows = tracks.withColumns({"elapsed_s": (F.unix_micros("event_ts") - F.unix_micros("start_ts")) / F.lit(1_000_000.0), "steps": F.col("seq").cast("double")})
+    paces = []
+    for axis in ("lat", "lon"):
+        at = F.coalesce(f"{axis}_e6", f"origin_{axis}_e6")
+        rows = rows.withColumns(
+            {f"{axis}_left": F.greatest(F.col(f"dest_{axis}_e6") - at, F.lit(0)).cast("double"), f"{axis}_done": (at - F.col(f"origin_{axis}_e6")).cast("double")}
+        )
+        paces.append(F.when(F.col(f"{axis}_done") > 0, F.col(f"{axis}_left") * F.col("elapsed_s") / F.col(f"{axis}_done")))
+    # a trip that has hardly moved says little about its pace
+    return rows.withColumn("pace_s", F.least(F.coalesce(F.greatest(*paces), F.lit(86_400.0)), F.lit(86_400.0)))
+
+
+def train_arrival_model(train: DataFrame, path: str, seed: int = 11) -> PipelineModel:
+    """Fit the seconds until arrival, ``actual_s``, and save the model to ``path`` for reuse."""
+    forest = RandomForestRegressor(featuresCol="features", labelCol="actual_s", numTrees=30, maxDepth=9, seed=seed)
+    model = Pipeline(stages=[VectorAssembler(inputCols=ARRIVAL_FEATURES, outputCol="features"), forest]).fit(train)
+    model.write().overwrite().save(path)
+    return model
+
+
 WEATHER_FEATURES = ["temperature", "precipitation", "windSpeed", "humidity", "airQualityIndex"]
 
 
