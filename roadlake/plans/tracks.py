@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roadlake.catalog import standard_feeds
 from roadlake.operators import tracks as tr
 from roadlake.operators.produce import encode_records, split_observations
+from roadlake.operators.scans import nearest_rank
 from roadlake.operators.spatial import nearest_points
 from roadlake.session import materialize, use_utc, work_dir
 from roadlake.sources import tables
@@ -228,3 +229,25 @@ SELECT 'emergency', md5('emergency_data:' || CAST(step_id AS VARCHAR)), device_i
        NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, md5('incident:' || CAST(step_id AS VARCHAR)),
        incident_type, incident_status, 'Description of the incident' FROM obs
 """
+
+
+ZONE_E6 = 100_000
+
+
+def trip_demand_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Trips between zones of 0.1 degrees: how many, by how many vehicles, how many arrived and how long those took.
+
+    The median is the smallest whole number of seconds that at least half of
+    the arrived trips with a known arrival time did not exceed.
+    """
+    trips = tables.trips(spark, base)
+    marked = tr.mark_arrival(rebuilt(spark, base))
+    ends = marked.where("NOT kept").groupBy("trip_id").agg(F.min(F.struct("seq", "step_id", "event_ts")).alias("end"))
+    zone = lambda c: F.floor(F.col(c) / F.lit(ZONE_E6))
+    pair = {"from_lat": "origin_lat_e6", "from_lon": "origin_lon_e6", "to_lat": "dest_lat_e6", "to_lon": "dest_lon_e6"}
+    travel = F.floor((F.unix_micros("end.event_ts") - F.unix_micros("start_ts")) / F.lit(1_000_000)).alias("travel_s")
+    rows = materialize(trips.join(ends, "trip_id", "left").select(*[zone(c).alias(n) for n, c in pair.items()], "device_id", F.col("end").isNotNull().alias("arrived"), travel))
+    counts = rows.groupBy(*pair).agg(F.count("*").alias("trips"), F.count_distinct("device_id").alias("devices"), F.count_if("arrived").alias("arrived"))
+    # whole seconds are ranked as they are, without a finer part
+    median = nearest_rank(rows, list(pair), "travel_s", [50]).select(*pair, F.col("value").alias("median_travel_s"))
+    return counts.join(median, list(pair), "left")

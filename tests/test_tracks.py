@@ -235,3 +235,24 @@ def test_trip_route_deviation(spark, base, ref):
         devs = [_cross_track(r.lat_e6 / 1e6, r.lon_e6 / 1e6, t.origin_lat_e6 / 1e6, t.origin_lon_e6 / 1e6, t.dest_lat_e6 / 1e6, t.dest_lon_e6 / 1e6) for r in k.itertuples()]
         exp.append({"trip_id": t.trip_id, "positioned_steps": len(devs), "max_deviation_m": max(devs) if devs else None})
     assert_keyed_equal(got, exp, "trip_id", tol=1e-6)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_trip_demand(spark, request, which):
+    base = request.getfixturevalue(which)
+    ends, zones = {}, {}
+    for s in brute.tracks(base).to_dict("records"):
+        if s["arrived"]:
+            ends.setdefault(s["trip_id"], brute.norm_ts(s["event_ts"]))
+    for t in brute.read(base, "trips").itertuples():
+        key = tuple(int(x) // 100_000 for x in (t.origin_lat_e6, t.origin_lon_e6, t.dest_lat_e6, t.dest_lon_e6))
+        zones.setdefault(key, []).append(t)
+    expected = []
+    for key, trips in zones.items():
+        known = sorted((ends[t.trip_id] - brute.naive_utc(t.start_ts)).total_seconds() // 1 for t in trips if ends.get(t.trip_id))
+        expected.append(
+            dict(zip(("from_lat", "from_lon", "to_lat", "to_lon"), key))
+            | {"trips": len(trips), "devices": len({t.device_id for t in trips}), "arrived": sum(t.trip_id in ends for t in trips)}
+            | {"median_travel_s": int(known[(len(known) - 1) // 2]) if known else None}
+        )
+    assert_keyed_equal(spark_rows(tracks.trip_demand_matrix(spark, base)), expected, ["from_lat", "from_lon", "to_lat", "to_lon"])
