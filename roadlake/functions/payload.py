@@ -122,6 +122,11 @@ def title_type(col) -> Column:
     return F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30)))
 
 
+def vehicle_name(col) -> Column:
+    """A device id without white space around it and in upper-case; NULL when nothing is left."""
+    return F.nullif(F.upper(F.regexp_replace(as_column(col), r"(?U)^\s+|\s+$", "")), F.lit(""))
+
+
 def is_incident(col) -> Column:
     """True for a real incident type: not NULL and not the string None in any case or padding."""
     return as_column(col).isNotNull() & (F.lower(F.trim(as_column(col))) != "none")

@@ -1,4 +1,4 @@
-"""Connected components of a graph given as a table of links."""
+"""Connected components and shortest routes of a graph given as a table of links."""
 
 from __future__ import annotations
 
@@ -41,3 +41,23 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = now
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(roots)
+
+
+def shortest_routes(links: DataFrame, most: int) -> DataFrame:
+    """(source, target, cost): the least sum of costs on any route between two different nodes, up to ``most``.
+
+    ``links`` are one-way, as (source, target, cost) with whole costs of zero or
+    more.  Every pass adds one link to the routes that the pass before found or
+    made cheaper, so it ends once no route can be improved.
+    """
+    ends = ["source", "target"]
+    least = lambda routes: routes.where((F.col("source") != F.col("target")) & (F.col("cost") <= most)).groupBy(*ends).agg(F.min("cost").alias("cost"))
+    links = materialize(least(links))
+    onward = links.toDF("via", "target", "more")
+    known = fresh = links
+    while not fresh.isEmpty():
+        longer = fresh.withColumnRenamed("target", "via").join(onward, "via").select(*ends, (F.col("cost") + F.col("more")).alias("cost"))
+        before = known.withColumnRenamed("cost", "before")
+        fresh = materialize(least(longer).join(before, ends, "left").where("before IS NULL OR cost < before").drop("before"))
+        known = materialize(least(known.unionAll(fresh)))
+    return known

@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.catalog import read_feeds
-from roadlake.functions.payload import is_incident, title_type
+from roadlake.functions.payload import is_incident, location_pair, title_type, vehicle_name
 from roadlake.operators import observations as obs
 from roadlake.operators import rollups, sketches, state
 from roadlake.operators.asof import asof_join
+from roadlake.operators.graph import shortest_routes
 from roadlake.operators.quality import lag_summary
 from roadlake.operators.records import decode_feed
 from roadlake.operators.scans import gap_sessions, late_against_watermark, nearest_rank, next_within
+from roadlake.operators.squares import shared_squares
 from roadlake.plans.feeds import all_records, clean_records
 from roadlake.session import materialize, use_utc, work_dir
 from roadlake.sources import fs, tables
@@ -334,3 +336,28 @@ def camera_travel_times(spark: SparkSession, base: str) -> DataFrame:
     return counts.join(nearest_rank(passages, pair, "micros", [50]), pair).select(
         *pair, "passages", "devices", seconds("least").alias("min_s"), seconds("value").alias("median_s")
     )
+
+
+def camera_reach(spark: SparkSession, base: str, most_s: int = 900) -> DataFrame:
+    """Per pair of cameras: the least time from one to the other, also through further cameras, if within ``most_s``.
+
+    A stretch between two neighbouring cameras takes its median travel time.
+    """
+    cost = F.round(F.col("median_s") * 1_000_000).cast("long")
+    links = camera_travel_times(spark, base).select(F.col("from_camera").alias("source"), F.col("to_camera").alias("target"), cost.alias("cost"))
+    routes = shortest_routes(links, most_s * 1_000_000)
+    return routes.select(F.col("source").alias("from_camera"), F.col("target").alias("to_camera"), (F.col("cost") / F.lit(1_000_000.0)).alias("total_s"))
+
+
+def open_speed_map(spark: SparkSession, base: str) -> DataFrame:
+    """Vehicle speeds per month and square of the map, for open data: no figure rests on fewer than five vehicles.
+
+    Coordinates are read as decimals, so that a place on the edge of a square
+    falls where its digits say.
+    """
+    vehicle = _clean_topic(spark, base, obs.VEHICLE, ["deviceID", "timestamp", "location", "speed"])
+    place = F.from_json("location", "array<decimal(30,18)>")
+    readings = vehicle.where(location_pair("location").isNotNull()).select(
+        F.trunc("timestamp", "month").alias("month"), vehicle_name("deviceID").alias("vehicle"), "speed", place[0].alias("lat"), place[1].alias("lon")
+    )
+    return shared_squares(materialize(readings.dropna()), "month")

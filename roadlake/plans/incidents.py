@@ -9,9 +9,11 @@ from pyspark.sql import types as T
 from roadlake.catalog import read_feeds
 from roadlake.functions.payload import decode_json, is_incident, location_pair, payload_text, title_type
 from roadlake.operators.events import group_events
-from roadlake.operators.observations import EMERGENCY
+from roadlake.operators.nearby import readings_near
+from roadlake.operators.observations import EMERGENCY, VEHICLE
 from roadlake.operators.produce import JSON_OPTIONS
 from roadlake.operators.records import decode_feed
+from roadlake.operators.scans import nearest_rank
 from roadlake.operators.spatial import nearest_points
 from roadlake.operators.tracks import EARTH_RADIUS_M
 from roadlake.plans.feeds import AVAILABLE_NOW, clean_records, message_log
@@ -87,3 +89,22 @@ def incident_alert_feed(spark: SparkSession, base: str, source: TopicLog | None
         run_until_done(start_alerts(reports, tables.cameras(spark, base), log, f"{root}/checkpoint", AVAILABLE_NOW))
     sent = read_topics_batch(spark, log, ALERTS).select(decode_json(payload_text("value"), ALERT_SCHEMA).alias("alert"))
     return sent.select("alert.*")
+
+
+def incident_traffic_impact(spark: SparkSession, base: str, metres: float = 1000, seconds: float = 1800) -> DataFrame:
+    """Per incident: how many vehicle speeds were read near it, and their median, before and after its first report."""
+    records = clean_records(spark, base, ["timestamp", "location", "incidentID", "type", "status", "speed"], topics=[EMERGENCY, VEHICLE])
+    records = records.withColumn("place", location_pair("location")).where("timestamp IS NOT NULL AND place IS NOT NULL")
+    records = materialize(records.select("topic", "id", "timestamp", "place.*", "incidentID", "type", "status", "speed"))
+    active = records.where((F.col("topic") == EMERGENCY) & F.col("incidentID").isNotNull() & (F.col("status") == "Active") & is_incident("type"))
+    first = F.min(F.struct("timestamp", "id", "latitude", "longitude", title_type("type").alias("type"))).alias("first")
+    incidents = materialize(active.groupBy("incidentID").agg(first).select("incidentID", "first.*"))
+    speeds = records.where((F.col("topic") == VEHICLE) & F.col("speed").isNotNull())
+    near = materialize(readings_near(incidents, "incidentID", speeds, "speed", metres, seconds))
+    side = ["incidentID", "after"]
+    found = near.groupBy(*side).agg(F.count("*").alias("readings")).join(nearest_rank(near, side, "speed", [50], width=1), side)
+    sides, columns = {"before": ~F.col("after"), "after": F.col("after")}, []
+    for name, chosen in sides.items():
+        columns += [F.max(F.when(chosen, F.col("readings"))).alias(f"readings_{name}"), F.max(F.when(chosen, F.col("value"))).alias(f"median_{name}")]
+    out = incidents.join(found.groupBy("incidentID").agg(*columns), "incidentID", "left").fillna(0, ["readings_before", "readings_after"])
+    return out.select("incidentID", "type", F.col("timestamp").alias("reported_at"), *[f"{what}_{name}" for what in ("readings", "median") for name in sides])
