@@ -31,7 +31,7 @@ def payload_text(value="value") -> Column:
     return F.make_valid_utf8(as_column(value).cast("string"))
 
 
-def _instant(value: Column) -> Column:
+def instant(value: Column) -> Column:
     """A JSON value as a timestamp: text with a date, or a number of epoch seconds; anything else is NULL.
 
     Text without a date is refused, since it would be read as a time of the current day.
@@ -59,7 +59,7 @@ def decode_json(text, schema: T.StructType) -> Column:
 
     def only(found: Column) -> Column:
         record = F.get(found, 0)
-        fields = [(_instant(record[c]) if time else record[c]).alias(c) for c, time in is_time.items()]
+        fields = [(instant(record[c]) if time else record[c]).alias(c) for c, time in is_time.items()]
         return F.when(F.size(found) == 1, F.struct(*fields)).otherwise(nothing)
 
     # read as the elements of an array, so that text after the object shows; the lambda keeps it to one parse
