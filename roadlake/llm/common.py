@@ -61,6 +61,14 @@ def hashed_sample(df: DataFrame, rows: int, seed: int = 0, key: str = "doc_id")
     return df.where(F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(buckets)) < int(buckets * rows / total))
 
 
+def excerpt(text: str, most_chars: int, slices: int = 16) -> Column:
+    """A text of at most ``most_chars`` characters; of a longer one, equal slices from its beginning to its end."""
+    size, length = most_chars // slices, F.char_length(text).cast("long")
+    start = lambda i: (F.floor(i * (length - size) / (slices - 1)) + 1).cast("int")
+    cut = F.transform(F.sequence(F.lit(0), F.lit(slices - 1)), lambda i: F.substring(F.col(text), start(i), F.lit(size)))
+    return F.when(length > most_chars, F.array_join(cut, "")).otherwise(F.col(text))
+
+
 def held_out(fold: int, folds: int) -> Column:
     """Whether a document belongs to the fold that models must not learn from, by the CRC-32 of its id as text."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))

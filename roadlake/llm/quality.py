@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadlake.llm.common import map_batches
+from roadlake.llm.common import excerpt, map_batches
 
 PIECE = 1024
 
@@ -110,7 +110,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, docs_per_label: int =
     """Learn from the texts of ``docs`` whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
     About ``docs_per_label`` documents of each label, chosen by hash, come to
-    the driver, long ones with ``most_chars`` characters.  None unless both
+    the driver, long ones with ``most_chars`` characters from all their parts.  None unless both
     labels occur.  A document with both labels counts as bad; of rows that share
     a ``doc_id`` the smallest text counts.
     """
@@ -122,7 +122,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, docs_per_label: int =
     place = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
     chosen = known.where(place < F.when(F.col("quality") == 1, rates[1]).otherwise(rates[0]))
     # the chosen labels are few at any size of the corpus: they go to the texts, which stay where they are read
-    texts = docs.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "quality").agg(F.min(F.substring("text", 1, most_chars)).alias("text"))
+    texts = docs.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "quality").agg(F.min(excerpt("text", most_chars)).alias("text"))
     rows = sorted((r["doc_id"], r["text"], r["quality"]) for r in texts.collect())
     good, bad = ([text for _, text, q in rows if q == label] for label in (1, 0))
     return train(good, bad, (rates[1], rates[0])) if good and bad else None

@@ -34,7 +34,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm.common import hashed_sample
+from roadlake.llm.common import excerpt, hashed_sample
 from roadlake.llm.encoding import checksum, default_tokenizer, encoder
 
 MAGIC = b"IDS1"
@@ -116,13 +116,13 @@ class BlockReader:
         return np.frombuffer(self.decompressor.decompress(self.payload[start : self.ends[i]]), self.dtype)
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None, sample_docs: int = 2000, sample_bytes: int = 4096, block_bytes: int = 1 << 22) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None, sample_docs: int = 2000, sample_chars: int = 8192, block_bytes: int = 1 << 22) -> None:
     """Encode every row's text, end it with id 0 and write the ids to ``path`` in ascending order of ``doc_id``.
 
     A NULL text counts as empty.  Rows with equal ``doc_id`` stand in order of
-    their text, rows without one come first.  The dictionary is trained on the
-    first ``sample_bytes`` of about ``sample_docs`` documents chosen by hash;
-    every document is written whole.
+    their text, rows without one come first.  The dictionary is trained on about
+    ``sample_docs`` documents chosen by hash, long ones with ``sample_chars``
+    characters from all their parts; every document is written whole.
     """
     tokenizer = tokenizer or default_tokenizer()
     spark = docs.sparkSession
@@ -130,10 +130,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
 
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            samples = [encoder(tokenizer).document(t).tobytes()[:sample_bytes] for t in batch["text"].to_pylist()]
+            samples = [encoder(tokenizer).document(t).tobytes() for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(samples, pa.binary())], names=["ids"])
 
-    cut = hashed_sample(rows, sample_docs).select(F.substring("text", 1, 8 * sample_bytes).alias("text"))
+    cut = hashed_sample(rows, sample_docs).select(excerpt("text", sample_chars).alias("text"))
     dictionary = train_dictionary([bytes(r["ids"]) for r in cut.mapInArrow(serialize, "ids binary").collect()])
     spark.createDataFrame([(bytearray(dictionary),)], "content binary").coalesce(1).write.parquet(f"{path}/dictionary")
 

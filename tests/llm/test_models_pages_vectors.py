@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from roadlake.llm import queries
+from roadlake.llm.common import excerpt
 from roadlake.llm.language import detect_language, fit_language_model
 from roadlake.llm.main_text import extract_main_text, main_text
 from roadlake.llm.quality import fit_quality_model, score_quality
@@ -97,6 +98,15 @@ def test_languages(spark):
     assert fit_language_model(odd) is None and detect_language(odd, None).where("lang_pred <> 'und'").count() == 0
 
 
+def test_excerpts_reach_the_end_of_a_text(spark):
+    texts = ["".join(chr(0x4E00 + i) for i in range(n)) for n in (0, 63, 64, 65, 1000)] + [None]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    *short, over, long, none = [r[0] for r in df.select(excerpt("text", 64)).collect()]
+    assert short == texts[:3] and none is None
+    assert len(over) == len(long) == 64 and long[-4:] == texts[4][-4:]
+    assert max(ord(b) - ord(a) for a, b in zip(long, long[1:])) < 1000 / 15
+
+
 def test_quality(spark):
     rng = random.Random(2)
     word = lambda: "".join(rng.choice(["the", "tion", "wh", "ing", "er", "on"]) for _ in range(rng.randint(1, 4)))
