@@ -44,18 +44,20 @@ def _counted(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ids[ends], np.diff(ends, prepend=-1)
 
 
-def document_terms(rest: pa.Scalar, before: pa.Scalar, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+def document_terms(rest: pa.Scalar, terms: pa.Scalar, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The distinct token ids of a whole document and how often each occurs.
 
-    ``rest`` holds the ids that remain of it, ``before`` the distinct ids of
-    its whole sequences followed by their counts, as 32-bit numbers.
+    ``terms`` holds both as 32-bit numbers if the document fills whole
+    sequences; if not, it is empty and ``rest`` holds all ids.
     """
-    terms, counts = _counted(np.frombuffer(rest.as_buffer(), dtype))
-    if before.as_py():
-        first = np.frombuffer(before.as_buffer(), np.uint32).reshape(2, -1)
-        terms, place = np.unique(np.concatenate([first[0], terms]), return_inverse=True)
-        counts = np.bincount(place, np.concatenate([first[1], counts])).astype(np.int64)
-    return terms, counts
+    known = np.frombuffer(terms.as_buffer(), np.uint32)
+    return (known[: len(known) // 2].astype(dtype), known[len(known) // 2 :]) if len(known) else _counted(np.frombuffer(rest.as_buffer(), dtype))
+
+
+def _heaviest(weights: np.ndarray, most: int) -> np.ndarray:
+    """Indexes of the ``most`` largest weights in descending order, ties in order of index."""
+    near = np.flatnonzero(weights >= np.partition(weights, -most)[-most]) if len(weights) > most else np.arange(len(weights))
+    return near[np.argsort(-weights[near], kind="stable")[:most]]
 
 
 class ShardIndex:
@@ -65,13 +67,12 @@ class ShardIndex:
         n, lengths = len(found), np.array([counts.sum() for _, counts in found])
         owners = np.repeat(np.arange(n), [len(terms) for terms, _ in found])
         terms, counts = (np.concatenate(x) for x in zip(*found))
+        weights = bm25(idf[terms], counts, lengths[owners], mean_length)
+        ends = np.cumsum([0, *(len(own) for own, _ in found)])
+        self.queries = [terms[a:b][_heaviest(weights[a:b], query_terms)] for a, b in zip(ends[:-1], ends[1:])]
         order = np.argsort(terms, kind="stable")
-        terms, counts, self.docs = terms[order], counts[order], owners[order]
-        self.weights = bm25(idf[terms], counts, lengths[self.docs], mean_length)
-        self.first = np.searchsorted(terms, np.arange(len(idf) + 1))
-        by_doc = np.lexsort((-self.weights, self.docs))
-        ends = np.searchsorted(self.docs[by_doc], np.arange(n + 1))
-        self.queries = [terms[by_doc[a : min(b, a + query_terms)]] for a, b in zip(ends[:-1], ends[1:])]
+        self.docs, self.weights = owners[order], weights[order]
+        self.first = np.concatenate([[0], np.cumsum(np.bincount(terms, minlength=len(idf)))])
         self.size = n
 
     def scores(self, piece: int) -> np.ndarray:
@@ -137,20 +138,19 @@ def split_by_powers(sequence: list[tuple[int, int, int]]) -> Iterator[list[tuple
 
 
 def _encode(docs: DataFrame, tokenizer: str, window: int) -> DataFrame:
-    """Per row: its token count, the checksums of the whole sequences it fills alone, their term counts, and the ids that remain."""
+    """Per row: its token count, the checksums of the whole sequences it fills alone, its term counts if there are any, and the ids that remain."""
 
     def encode(batch: pa.RecordBatch) -> dict:
-        counts, full, before, rest = [], [], [], []
-        for text in batch["text"].to_pylist():
-            ids = encoder(tokenizer).document(text)
+        counts, full, terms, rest = [], [], [], []
+        for ids in encoder(tokenizer).documents(batch["text"]):
             whole = len(ids) // window * window
             counts.append(len(ids))
             full.append([checksum(ids[i : i + window]) for i in range(0, whole, window)])
-            before.append(np.array(np.unique(ids[:whole], return_counts=True), np.uint32).tobytes() if whole else b"")
+            terms.append(np.array(_counted(ids), np.uint32).tobytes() if whole else b"")
             rest.append(ids[whole:].tobytes())
-        return {"doc_id": batch["doc_id"], "place": range(len(counts)), "doc_tokens": counts, "full": full, "before": before, "rest": rest}
+        return {"doc_id": batch["doc_id"], "place": range(len(counts)), "doc_tokens": counts, "full": full, "terms": terms, "rest": rest}
 
-    fields = T.StructType.fromDDL("place int, doc_tokens bigint, full array<bigint>, before binary, rest binary")
+    fields = T.StructType.fromDDL("place int, doc_tokens bigint, full array<bigint>, terms binary, rest binary")
     return map_batches(docs.select("doc_id", "text"), encode, T.StructType([docs.schema["doc_id"], *fields]))
 
 
@@ -160,13 +160,15 @@ def _term_counts(rows: DataFrame, dtype: np.dtype, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.zeros(size, np.int64)
-            for rest, before in zip(batch["rest"], batch["before"]):
-                found[document_terms(rest, before, dtype)[0]] += 1
-            terms = np.flatnonzero(found)
-            yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(found[terms])], names=["term", "n"])
+            for rest, terms in zip(batch["rest"], batch["terms"]):
+                known = np.frombuffer(terms.as_buffer(), np.uint32)
+                # an id that occurs more than once in the index is counted once
+                found[known[: len(known) // 2] if len(known) else np.frombuffer(rest.as_buffer(), dtype)] += 1
+            held = np.flatnonzero(found)
+            yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(found[held])], names=["term", "n"])
 
     holders = np.zeros(size)
-    for row in rows.select("rest", "before").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).collect():
+    for row in rows.select("rest", "terms").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).collect():
         holders[row["term"]] = row["n"]
     return holders
 
@@ -185,8 +187,8 @@ def _gathered(rows: DataFrame, total: int, shard_docs: int, idf: np.ndarray, mea
 
     def directions(batch: pa.RecordBatch) -> np.ndarray:
         vectors = np.zeros((len(batch), WIDTH), np.float32)
-        for i, (rest, before) in enumerate(zip(batch["rest"], batch["before"])):
-            terms, counts = document_terms(rest, before, dtype)
+        for i, (rest, known) in enumerate(zip(batch["rest"], batch["terms"])):
+            terms, counts = document_terms(rest, known, dtype)
             vectors[i] = direction(terms, bm25(idf[terms], counts, counts.sum(), mean_length), len(idf))
         return vectors
 
@@ -194,7 +196,7 @@ def _gathered(rows: DataFrame, total: int, shard_docs: int, idf: np.ndarray, mea
     clusters = Node()
     if total > shard_docs:
         share = min(1.0, min(SAMPLE_ROWS, max(20_000, 16 * total / shard_docs)) / total)
-        sample = rows.where(F.pmod(F.xxhash64("chance"), F.lit(1 << 30)) < int(share * (1 << 30))).select("chance", "rest", "before")
+        sample = rows.where(F.pmod(F.xxhash64("chance"), F.lit(1 << 30)) < int(share * (1 << 30))).select("chance", "rest", "terms")
         found = map_batches(sample, lambda b: {"chance": b["chance"], "vector": [x.tobytes() for x in directions(b)]}, "chance bigint, vector binary").toArrow().sort_by("chance")
         vectors = np.frombuffer(b"".join(found["vector"].to_pylist()), np.float32).reshape(-1, WIDTH)
         clusters = learn_clusters(vectors, total / max(len(vectors), 1), shard_docs)
@@ -238,7 +240,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = 1024, shar
         pieces = [rest[row] for row in owners]
         if pieces:
             starts = [len(full) * window for full in table["full"].to_pylist()]
-            found = [document_terms(table["rest"][row], table["before"][row], dtype) for row in owners]
+            found = [document_terms(table["rest"][row], table["terms"][row], dtype) for row in owners]
             packed = fill(ShardIndex(found, idf, mean_length), np.array([len(p) for p in pieces]), window)
             for sequence in (part for whole in packed for part in split_by_powers(whole)):
                 offset = 0

@@ -130,7 +130,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
 
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            samples = [encoder(tokenizer).document(t).tobytes() for t in batch["text"].to_pylist()]
+            samples = [ids.tobytes() for ids in encoder(tokenizer).documents(batch["text"])]
             yield pa.RecordBatch.from_arrays([pa.array(samples, pa.binary())], names=["ids"])
 
     cut = hashed_sample(rows, sample_docs).select(excerpt("text", sample_chars).alias("text"))
@@ -149,8 +149,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, (pa.int32(), pa.int64(), pa.int64(), pa.binary()))], names=["part", "before", "n_tokens", "content"])
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                writer.add(doc_id, own.document(text))
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), own.documents(batch["text"])):
+                writer.add(doc_id, ids)
                 if writer.bytes >= block_bytes:
                     yield flush()
         if writer.ids:

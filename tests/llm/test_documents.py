@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -128,6 +129,24 @@ def test_encoder_equals_the_library(rows):
     assert not words.by_word and len(words.document("Two words")) == 3
 
 
+def test_encoder_cuts_texts_where_the_library_does():
+    tokenizer, rng = Tokenizer.from_file(default_tokenizer()), random.Random(8)
+    # made-up texts with all kinds of white space, letters and signs side by side
+    parts = [" ", " ", "\n", "\t", "\xa0", "\x85", "\x1c", "\u2003", "a", "The", "é", "漢", "12", "²", ",", "...", "'s", "»", "ɐ", "\u0301", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 8))) for _ in range(5000)]
+    own = Encoder(default_tokenizer(), keep_words=50, slice_bytes=2000)
+    for text, ids in zip(texts, own.encode_all(pa.array(texts)), strict=True):
+        assert np.frombuffer(ids, own.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_encoder_gives_the_library_each_word_once_for_many_texts():
+    own, given = Encoder(default_tokenizer(), keep_words=1), Counter()
+    make = own.words.make
+    own.words.make = lambda word: given.update([word]) or make(word)
+    assert len({bytes(ids) for ids in own.encode_all(pa.array(["red green, blue\nred. green  blue, (green)"] * 50))}) == 1
+    assert given["green"] == given["blue"] == 1 and set(given.values()) == {1}
+
+
 def _ids(rows) -> dict[int, np.ndarray]:
     own = Encoder(default_tokenizer())
     return {r[0]: own.document(r[1]).astype("<u4") for r in rows}
